@@ -24,6 +24,7 @@ from starledger.operators import outcomes as O
 from starledger.operators import validation as V
 from starledger.operators.upsert import latest_by_key
 from starledger.sources.change_log import distinct_messages, select_topics
+from starledger.sources.star import StarStore, path_exists
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "seq", "timestamp", "key", "value",
                    "op", "source_position", "event_ts", "target_table"]
@@ -60,7 +61,8 @@ class CdcPipeline:
         lets each branch read only its own partition and columns.
         """
         path = f"{self.work_dir}/events"
-        D.decode_events(self.messages).write.mode("overwrite").partitionBy("target_table").parquet(path)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            D.decode_events(self.messages).write.mode("overwrite").partitionBy("target_table").parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -72,6 +74,8 @@ class CdcPipeline:
         plain columns of this table instead of re-deriving them.
         """
         path = f"{self.work_dir}/rows"
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            return self.spark.read.parquet(path)
         parts = [V.validate_rows(M.map_table(self.events, t, MESSAGE_COLUMNS), t, self.rules)
                  for t in spec.STAR_TABLES]
         wide = parts[0]
@@ -182,3 +186,70 @@ class CdcPipeline:
         for p in parts[1:]:
             out = out.unionByName(p.select(*cols))
         return V.row_validation_issues(out.filter(F.col("map_error").isNull()))
+
+
+class IngestResult:
+    """Where one batch ingest run left its tables."""
+
+    def __init__(self, spark: SparkSession, root: str, pipeline: CdcPipeline | None = None) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.store = StarStore(spark, f"{self.root}/star")
+        self.pipeline = pipeline
+
+    @property
+    def outcomes_path(self) -> str:
+        return f"{self.root}/outcomes"
+
+    @property
+    def dead_letters_path(self) -> str:
+        return f"{self.root}/dead_letters"
+
+    def star(self, table: str, with_seq: bool = False) -> DataFrame:
+        return self.store.read(table, with_seq=with_seq)
+
+    def stars(self) -> dict[str, DataFrame]:
+        return {t: self.star(t) for t in spec.STAR_TABLES}
+
+    def outcomes(self) -> DataFrame:
+        """Stored outcomes: coordinates, seq, timestamp, result, stage, target_table, issues, issue_codes."""
+        return self.spark.read.parquet(self.outcomes_path)
+
+    def dead_letters(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.dead_letters_path}/records")
+
+
+def run_batch_ingest(log: DataFrame, out_root: str, options: spec.IngestOptions | None = None,
+                     batch_id: int | None = None) -> IngestResult:
+    """Runs the whole batch pipeline and writes its tables under ``out_root``.
+
+    Writes the seven serving tables (one new batch), the outcome table (one row
+    per distinct message), the dead-letter records (Parquet) and their published
+    JSON documents. Rerunning with the same batch id rewrites the same batch, so
+    the tables come out unchanged.
+    """
+    spark = log.sparkSession
+    out_root = out_root.rstrip("/")
+    pipeline = CdcPipeline(log, options, work_dir=f"{out_root}/_work")
+    result = IngestResult(spark, out_root, pipeline)
+    if batch_id is None:
+        batch_id = result.store.next_batch_id()
+    for table in spec.STAR_TABLES:
+        result.store.write_batch(table, pipeline.star(table, with_seq=True), batch_id)
+    write_outcomes(pipeline, result, batch_id)
+    return result
+
+
+def write_outcomes(pipeline: CdcPipeline, result: IngestResult, batch_id: int) -> None:
+    outcomes = pipeline.outcomes.select(
+        "topic", "partition", "offset", "seq", "timestamp", "result", "stage", "target_table",
+        "issues", "issue_codes", F.lit(batch_id).alias("batch_id"))
+    (outcomes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(result.outcomes_path))
+    records = pipeline.dead_letters().withColumn("batch_id", F.lit(batch_id))
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{result.dead_letters_path}/records"))
+    published = O.dead_letter_json(result.spark.read.parquet(f"{result.dead_letters_path}/records")
+                                   .filter(F.col("batch_id") == batch_id).drop("batch_id"),
+                                   pipeline.options.include_payloads)
+    published.select("value").write.mode("overwrite").text(f"{result.dead_letters_path}/published/batch_id={batch_id}")
