@@ -23,6 +23,7 @@ from starledger.plans import dashboard as Q
 from starledger.plans import quality as C
 from starledger.plans.ingest import IngestResult, run_batch_ingest
 from starledger.sources.change_log import read_change_log
+from starledger.sources.star import StarStore
 
 
 def table_path(sf_dir: str, name: str) -> str:
@@ -149,13 +150,18 @@ def dashboard_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- Quality --------------------------------------------------------------------------------
 
 def _results(b: IngestResult) -> dict[str, DataFrame]:
-    lines, payments = b.star(spec.FACT_ORDER_LINE), b.star(spec.FACT_PAYMENT)
+    return results_from(b.stars())
+
+
+def results_from(stars: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five dashboard result sets the quality checks read."""
+    lines, payments = stars[spec.FACT_ORDER_LINE], stars[spec.FACT_PAYMENT]
     return {
         "revenue_by_day": Q.revenue_by_day(lines),
-        "payment_health_by_day": Q.payment_health_by_day(payments, b.star(spec.FACT_REFUND)),
-        "support_risk_by_day": Q.support_risk_by_day(b.star(spec.FACT_SUPPORT)),
+        "payment_health_by_day": Q.payment_health_by_day(payments, stars[spec.FACT_REFUND]),
+        "support_risk_by_day": Q.support_risk_by_day(stars[spec.FACT_SUPPORT]),
         "order_to_cash": Q.order_to_cash(lines, payments, ordered=False),
-        "quality_findings": C.quality_findings(b.stars()),
+        "quality_findings": C.quality_findings(stars),
     }
 
 
@@ -210,7 +216,13 @@ def check_freshness(spark: SparkSession, sf_dir: str, as_of: Column | None = Non
 def quality_checks(spark: SparkSession, b: IngestResult, as_of: Column, errors: DataFrame | None = None,
                    dlq_max: int = 0, quarantine_max: int = 0, max_age: int = 86_400) -> list[DataFrame]:
     """The eight checks, in report order, over one build's results."""
-    r = _results(b)
+    return quality_checks_from(spark, b.stars(), b.outcomes(), as_of, errors, dlq_max, quarantine_max, max_age)
+
+
+def quality_checks_from(spark: SparkSession, stars: dict[str, DataFrame], outcomes: DataFrame | None,
+                        as_of: Column, errors: DataFrame | None = None, dlq_max: int = 0,
+                        quarantine_max: int = 0, max_age: int = 86_400) -> list[DataFrame]:
+    r = results_from(stars)
     findings = r["quality_findings"]
     return [
         C.check_queries_ok(_no_errors(spark) if errors is None else errors),
@@ -219,7 +231,7 @@ def quality_checks(spark: SparkSession, b: IngestResult, as_of: Column, errors:
         C.check_payment_amounts(findings),
         C.check_required_dimensions(findings),
         C.check_enum_domains(findings),
-        C.check_quarantine(b.outcomes(), spark, dlq_max, quarantine_max),
+        C.check_quarantine(outcomes, spark, dlq_max, quarantine_max),
         C.check_freshness([r["revenue_by_day"], r["payment_health_by_day"], r["support_risk_by_day"],
                            r["order_to_cash"]], as_of, max_age),
     ]
@@ -262,3 +274,296 @@ def dashboard_snapshot(spark: SparkSession, sf_dir: str, as_of: Column | None =
     checks = quality_checks(spark, b, as_of, errors)
     report = C.quality_report(checks, warning_checks)
     return snapshot_document(results, top, summary, report, checks, as_of)
+
+
+# --- Repair and backfill ----------------------------------------------------------------------
+
+def _facts(b: IngestResult, with_seq: bool = False) -> dict[str, DataFrame]:
+    return {t: b.star(t, with_seq=with_seq) for t in spec.FACTS}
+
+
+def dedupe_fact_versions(spark: SparkSession, sf_dir: str, table: str = spec.FACT_ORDER_LINE) -> DataFrame:
+    from starledger.operators.repair import dedupe_fact_versions as dedupe
+
+    b = build(spark, sf_dir)
+    return dedupe(b.star(table, with_seq=True), spec.BUSINESS_IDS[table]).select(*spec.column_names(table))
+
+
+def purge_facts(spark: SparkSession, sf_dir: str, prefixes: dict[str, str] | None = None,
+                positions: tuple[str, ...] = ()) -> DataFrame:
+    """Writes the fact tables without the purged rows to a new folder; returns their keys."""
+    from starledger.operators import repair as R
+
+    b = build(spark, sf_dir)
+    kept = R.purge_facts(_facts(b, with_seq=True), prefixes or {}, positions)
+    out = session.work_path(spark, "purged")
+    store = StarStore(spark, out)
+    for t, df in kept.items():
+        store.write_batch(t, df, 0)
+    return R.fact_keys({t: store.read(t) for t in kept})
+
+
+def purge_by_prefix(spark: SparkSession, sf_dir: str, prefixes: dict[str, str]) -> DataFrame:
+    return purge_facts(spark, sf_dir, prefixes=prefixes)
+
+
+def purge_by_position(spark: SparkSession, sf_dir: str, positions: tuple[str, ...]) -> DataFrame:
+    if not positions:
+        raise ValueError("purge_by_position needs at least one log position")
+    return purge_facts(spark, sf_dir, positions=positions)
+
+
+def recover_bad_facts(spark: SparkSession, sf_dir: str, prefixes: dict[str, str] | None = None,
+                      positions: tuple[str, ...] = (), dry_run: bool = False, skip_gate: bool = False,
+                      as_of: Column | None = None) -> DataFrame:
+    """Purges polluted facts into a new folder and reports matches and quality around the purge."""
+    from starledger.plans.recovery import recover
+
+    return recover(spark, build(spark, sf_dir), prefixes or {}, positions, dry_run, skip_gate,
+                   log_end(spark, sf_dir) if as_of is None else as_of)
+
+
+def backfill_order_context(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.repair import backfill_order_context as backfill
+
+    return backfill(build(spark, sf_dir).pipeline.events)
+
+
+def backfill_payment_context(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.repair import backfill_payment_context as backfill
+
+    return backfill(build(spark, sf_dir).pipeline.events)
+
+
+# --- Audits ----------------------------------------------------------------------------------
+
+def _contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(sf_dir, "source_contracts"))
+
+
+def audit_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import audit_constraints as audit
+
+    return audit(build(spark, sf_dir).pipeline.events, _contracts(spark, sf_dir))
+
+
+def audit_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import audit_unique_keys as audit
+
+    return audit(build(spark, sf_dir).pipeline.events, _contracts(spark, sf_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import audit_foreign_keys as audit
+
+    return audit(build(spark, sf_dir).pipeline.events)
+
+
+def audit_ticket_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import audit_ticket_documents as audit
+
+    return audit(build(spark, sf_dir).pipeline.events)
+
+
+def audit_event_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import audit_event_contracts as audit
+
+    return audit(build(spark, sf_dir).pipeline.messages, _contracts(spark, sf_dir))
+
+
+def audit_contract_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import audit_contract_coverage as audit
+    from starledger.sources.change_log import distinct_messages
+
+    session.prepare(spark)
+    log = read_change_log(spark, table_path(sf_dir, "change_log"))
+    return audit(distinct_messages(log), _contracts(spark, sf_dir))
+
+
+def audit_target_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import audit_target_contracts as audit
+
+    return audit(build(spark, sf_dir).stars(), _contracts(spark, sf_dir))
+
+
+# --- Insights --------------------------------------------------------------------------------
+
+def _last_order_day(b: IngestResult) -> Column:
+    return b.star(spec.FACT_ORDER_LINE).agg(F.max("order_day")).scalar()
+
+
+def _current(b: IngestResult, table: str) -> DataFrame:
+    from starledger.operators.repair import dedupe_fact_versions as dedupe
+
+    return dedupe(b.star(table, with_seq=True), spec.BUSINESS_IDS[table])
+
+
+def revenue_by_period(spark: SparkSession, sf_dir: str, as_of: Column | None = None) -> DataFrame:
+    from starledger.plans.insights import revenue_by_period as q
+
+    b = build(spark, sf_dir)
+    return q(b.star(spec.FACT_ORDER_LINE), _last_order_day(b) if as_of is None else as_of)
+
+
+def rising_orders_low_stock(spark: SparkSession, sf_dir: str, as_of: Column | None = None, days: int = 7,
+                            stock_threshold: int = 0) -> DataFrame:
+    from starledger.plans.insights import rising_orders_low_stock as q
+
+    b = build(spark, sf_dir)
+    net = Q.inventory_movement_by_product(b.star(spec.FACT_INVENTORY), b.star(spec.DIM_PRODUCT))
+    return q(_current(b, spec.FACT_ORDER_LINE), net, b.star(spec.DIM_PRODUCT),
+             _last_order_day(b) if as_of is None else as_of, days, stock_threshold)
+
+
+def customers_with_payment_problems(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.insights import customers_with_payment_problems as q
+
+    b = build(spark, sf_dir)
+    cash = Q.order_to_cash_cents(b.star(spec.FACT_ORDER_LINE), b.star(spec.FACT_PAYMENT))
+    return q(cash, _current(b, spec.FACT_PAYMENT), b.star(spec.DIM_CUSTOMER))
+
+
+def sla_breached_tickets(spark: SparkSession, sf_dir: str, as_of: Column | None = None) -> DataFrame:
+    from starledger.plans.insights import sla_breached_tickets as q
+
+    b = build(spark, sf_dir)
+    return q(_current(b, spec.FACT_SUPPORT), log_end(spark, sf_dir) if as_of is None else as_of)
+
+
+def order_to_cash_cycle_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.insights import order_to_cash_cycle_time as q
+
+    b = build(spark, sf_dir)
+    return q(b.star(spec.FACT_ORDER_LINE), b.star(spec.FACT_PAYMENT))
+
+
+def customer_health(spark: SparkSession, sf_dir: str, as_of: Column | None = None) -> DataFrame:
+    from starledger.plans.insights import customer_health as q
+
+    b = build(spark, sf_dir)
+    cash = Q.order_to_cash_cents(_current(b, spec.FACT_ORDER_LINE), _current(b, spec.FACT_PAYMENT))
+    return q(_current(b, spec.FACT_ORDER_LINE), cash, _current(b, spec.FACT_PAYMENT),
+             _current(b, spec.FACT_SUPPORT), b.star(spec.DIM_CUSTOMER),
+             log_end(spark, sf_dir) if as_of is None else as_of)
+
+
+def date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.insights import date_dimension as q
+
+    return q(build(spark, sf_dir).stars())
+
+
+def supplier_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.insights import supplier_dimension as q
+
+    return q(build(spark, sf_dir).pipeline.events)
+
+
+def entity_current_state(spark: SparkSession, sf_dir: str,
+                         topic: str = spec.CDC_TOPIC_PREFIX + "postgres.public.orders",
+                         key_fields: tuple[str, ...] = ("order_id",)) -> DataFrame:
+    from starledger.plans.insights import entity_current_state as q
+
+    return q(build(spark, sf_dir).pipeline.events, topic, list(key_fields))
+
+
+def mask_personal_fields(spark: SparkSession, sf_dir: str, secret_key: str) -> DataFrame:
+    from starledger.plans.insights import mask_personal_fields as q
+
+    return q(build(spark, sf_dir).star(spec.DIM_CUSTOMER), secret_key)
+
+
+def source_freshness(spark: SparkSession, sf_dir: str, as_of: Column | None = None,
+                     max_age: int = 86_400) -> DataFrame:
+    from starledger.plans.insights import source_freshness as q
+
+    return q(build(spark, sf_dir).pipeline.events, log_end(spark, sf_dir) if as_of is None else as_of, max_age)
+
+
+def source_log_target_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.insights import source_log_target_reconciliation as q
+
+    b = build(spark, sf_dir)
+    return q(b.pipeline.messages, b.outcomes(), b.stars())
+
+
+# --- Monitoring ------------------------------------------------------------------------------
+
+def processing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.monitoring import processing_counts as q
+
+    return q(build(spark, sf_dir).outcomes())
+
+
+def reject_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.monitoring import reject_counts as q
+
+    return q(build(spark, sf_dir).outcomes())
+
+
+def windowed_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.monitoring import windowed_rates as q
+
+    return q(build(spark, sf_dir).outcomes())
+
+
+def write_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.monitoring import write_latency as q
+
+    session.prepare(spark)
+    return q(spark.read.parquet(table_path(sf_dir, "metric_samples")))
+
+
+def alert_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.monitoring import alert_evaluation as q
+
+    session.prepare(spark)
+    return q(spark.read.parquet(table_path(sf_dir, "metric_samples")))
+
+
+def source_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.monitoring import source_lag as q
+
+    return q(build(spark, sf_dir).pipeline.events)
+
+
+def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.monitoring import consumer_lag as q
+
+    session.prepare(spark)
+    log = read_change_log(spark, table_path(sf_dir, "change_log"))
+    return q(log, spark.read.parquet(table_path(sf_dir, "consumer_commits")))
+
+
+# --- Legacy notebook jobs --------------------------------------------------------------------
+
+def flatten_changes(spark: SparkSession, sf_dir: str, topic: str = "legacy.hospital.public.his_drugs",
+                    fields: tuple[tuple[str, str], ...] = (("product_id", "string"), ("description", "string"),
+                                                           ("dci_code", "string"),
+                                                           ("dci_description", "string"))) -> DataFrame:
+    from starledger.operators.legacy import flatten_changes as q
+    from starledger.sources.change_log import distinct_messages
+
+    session.prepare(spark)
+    log = read_change_log(spark, table_path(sf_dir, "change_log"), topics=[topic])
+    return q(distinct_messages(log), topic, fields)
+
+
+def legacy_product_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.legacy import LEGACY_PRODUCT_TOPICS
+    from starledger.operators.legacy import legacy_product_history as q
+    from starledger.sources.change_log import distinct_messages
+
+    session.prepare(spark)
+    log = read_change_log(spark, table_path(sf_dir, "change_log"), topics=LEGACY_PRODUCT_TOPICS)
+    return q(distinct_messages(log))
+
+
+def legacy_user_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.legacy import LEGACY_USER_TOPIC
+    from starledger.operators.legacy import legacy_user_enrichment as q
+    from starledger.sources.change_log import distinct_messages
+
+    session.prepare(spark)
+    log = read_change_log(spark, table_path(sf_dir, "change_log"), topics=[LEGACY_USER_TOPIC])
+    return q(distinct_messages(log), spark.read.parquet(table_path(sf_dir, "service_regions")))

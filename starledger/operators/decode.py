@@ -29,7 +29,7 @@ POSITION_PARTS = (("lsn", "lsn"), ("scn", "scn"), ("file", "file"), ("pos", "pos
                   ("rs", "rs_id"), ("ord", "ord"))
 
 
-def _document(v: Column) -> tuple[Column, Column]:
+def document(v: Column) -> tuple[Column, Column]:
     """(document, unreadable) for a before/after value: objects stay, JSON text is parsed."""
     k = J.kind(v)
     parsed = F.try_parse_json(J.text(v))
@@ -86,8 +86,8 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
     table = F.lower(F.coalesce(table_name("table"), table_name("collection")))
     database = J.text(F.coalesce(_falsy_to_null(J.get(source_obj, "db")), J.get(source_obj, "database")))
     op = F.coalesce(J.text(_falsy_to_null(J.get(env, "op"))), F.lit("u"))
-    before, before_bad = _document(J.get(env, "before"))
-    after, after_bad = _document(J.get(env, "after"))
+    before, before_bad = document(J.get(env, "before"))
+    after, after_bad = document(J.get(env, "after"))
     capture_ms = J.as_type(J.get(env, "ts_ms"), "bigint")
     source_ms = J.as_type(J.get(source_obj, "ts_ms"), "bigint")
 

@@ -20,6 +20,8 @@ hot customer's partition, or broadcasts the lookup once it is measured small).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +31,36 @@ from starledger.operators.validation import issue
 COORDS = ["topic", "partition", "offset"]
 
 
-def _line_deltas(lines: DataFrame) -> DataFrame:
-    w_item = Window.partitionBy("order_item_id").orderBy("seq")
-    versions = lines.select(
-        *COORDS, "seq", "order_id", "order_item_id", "gross_amount_cents",
+@dataclass
+class GuardSeed:
+    """Guardrail state carried from earlier batches, reduced to the keys a batch touches.
+
+    ``items``: ``(order_item_id, order_id, gross_amount_cents)`` -- each item's last
+    accepted version; ``orders``: ``(order_id, order_total_cents)``; ``customers``:
+    ``(customer_id)`` already known.
+    """
+
+    items: DataFrame
+    orders: DataFrame
+    customers: DataFrame
+
+
+def _line_deltas(lines: DataFrame, seed: GuardSeed | None = None) -> DataFrame:
+    w_item = Window.partitionBy("order_item_id").orderBy(F.col("seq").asc_nulls_first())
+    events = lines.select(*COORDS, "seq", "order_id", "order_item_id", "gross_amount_cents",
+                          F.lit(False).alias("_seed"))
+    if seed is not None:
+        seeds = seed.items.select(
+            *[F.lit(None).cast(t).alias(c) for c, t in (("topic", "string"), ("partition", "int"),
+                                                        ("offset", "bigint"))],
+            F.lit(None).cast(lines.schema["seq"].dataType).alias("seq"),
+            "order_id", "order_item_id", "gross_amount_cents", F.lit(True).alias("_seed"))
+        events = events.unionByName(seeds)
+    versions = events.select(
+        *COORDS, "seq", "order_id", "order_item_id", "gross_amount_cents", "_seed",
         F.lag("order_id").over(w_item).alias("prev_order_id"),
         F.lag("gross_amount_cents").over(w_item).alias("prev_amount"),
-    )
+    ).filter(~F.col("_seed")).drop("_seed")
     set_rows = versions.select(
         *COORDS, "seq", "order_id", "order_item_id",
         F.col("gross_amount_cents").alias("delta"),
@@ -52,7 +77,8 @@ def _line_deltas(lines: DataFrame) -> DataFrame:
     return set_rows.unionByName(leave_rows)
 
 
-def order_running_totals(lines: DataFrame, payments: DataFrame | None = None) -> DataFrame:
+def order_running_totals(lines: DataFrame, payments: DataFrame | None = None,
+                         seed: GuardSeed | None = None) -> DataFrame:
     """Runs the per-order running sum over line deltas (and payments, when given).
 
     ``lines``: accepted order-line events with ``seq``, coordinates, ``order_id``,
@@ -61,13 +87,18 @@ def order_running_totals(lines: DataFrame, payments: DataFrame | None = None) ->
     ``lines_before`` and, for payment rows (``kind = 'payment'``), the payment's
     own columns.
     """
-    deltas = _line_deltas(lines)
+    deltas = _line_deltas(lines, seed)
+    if seed is not None:
+        deltas = deltas.unionByName(seed.orders.select(
+            F.lit(None).cast(deltas.schema["seq"].dataType).alias("seq"), "order_id",
+            F.col("order_total_cents").cast("bigint").alias("delta"), F.lit("base").alias("kind")),
+            allowMissingColumns=True)
     if payments is not None:
         deltas = deltas.unionByName(
             payments.withColumn("delta", F.lit(None).cast("bigint")).withColumn("kind", F.lit("payment")),
             allowMissingColumns=True,
         )
-    w_order = Window.partitionBy("order_id").orderBy("seq")
+    w_order = Window.partitionBy("order_id").orderBy(F.col("seq").asc_nulls_first())
     is_line = (F.col("kind") != "payment").cast("int")
     return deltas.withColumn("running_total", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w_order)) \
                  .withColumn("lines_before", F.sum(is_line).over(w_order))
@@ -96,7 +127,7 @@ def running_order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def known_customers(customers: DataFrame, lines: DataFrame) -> DataFrame:
+def known_customers(customers: DataFrame, lines: DataFrame, seed: GuardSeed | None = None) -> DataFrame:
     """``(customer_id, first_seq)``: when each customer first became known.
 
     Known from an accepted, non-deleted customer row or from any accepted order
@@ -104,18 +135,23 @@ def known_customers(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """
     ids = customers.filter(~F.col("deleted")).select("customer_id", "seq").unionByName(
         lines.filter(F.col("customer_id").isNotNull()).select("customer_id", "seq"))
-    return ids.groupBy("customer_id").agg(F.min("seq").alias("first_seq"))
+    ids = ids.withColumn("seeded", F.lit(False))
+    if seed is not None:
+        ids = ids.unionByName(seed.customers.select(
+            "customer_id", F.lit(None).cast(ids.schema["seq"].dataType).alias("seq"), F.lit(True).alias("seeded")))
+    return ids.groupBy("customer_id").agg(F.min("seq").alias("first_seq"), F.max("seeded").alias("seeded"))
 
 
 def judge_payments(payments: DataFrame, lines: DataFrame, customers: DataFrame | None,
-                   rules: spec.BusinessRules, with_customers: bool | None = None) -> DataFrame:
+                   rules: spec.BusinessRules, with_customers: bool | None = None,
+                   seed: GuardSeed | None = None) -> DataFrame:
     """Adds guard verdicts to payments (rows that passed validation).
 
     Added columns: ``known_order_total_cents``, ``order_known``, ``exceeds``,
     ``customer_known`` (when computed) and ``guard_issues``.
     """
     with_customers = (rules.reference_mode == "strict") if with_customers is None else with_customers
-    judged = order_running_totals(lines, payments).filter(F.col("kind") == "payment")
+    judged = order_running_totals(lines, payments, seed).filter(F.col("kind") == "payment")
     prior_total = F.col("running_total").cast("bigint")
     known = F.col("lines_before") > 0
     judged = judged.withColumn("order_known", known) \
@@ -125,11 +161,14 @@ def judge_payments(payments: DataFrame, lines: DataFrame, customers: DataFrame |
                        (F.col("amount_cents") > F.col("known_order_total_cents") + F.lit(rules.overpay_tolerance_cents)),
                        F.lit(False)))
     judged = judged.drop("delta", "kind", "running_total", "lines_before", "order_item_id", "left_order_id")
+    for c in ("gross_amount_cents", "order_total_cents"):
+        if c in judged.columns:
+            judged = judged.drop(c)
     if with_customers:
-        first = known_customers(customers, lines)
+        first = known_customers(customers, lines, seed)
+        known_c = F.coalesce(F.col("seeded"), F.lit(False)) | F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False))
         judged = judged.join(first, on="customer_id", how="left") \
-                       .withColumn("customer_known", F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False))) \
-                       .drop("first_seq")
+                       .withColumn("customer_known", known_c).drop("first_seq", "seeded")
     table = spec.FACT_PAYMENT
     checks: list[tuple[Column, Column]] = []
     if rules.reference_mode == "strict":

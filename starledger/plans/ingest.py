@@ -39,9 +39,11 @@ class CdcPipeline:
     and the guardrail settings. Frames are built on first use.
     """
 
-    def __init__(self, log: DataFrame, options: spec.IngestOptions | None = None,
-                 work_dir: str | None = None, messages: DataFrame | None = None) -> None:
+    def __init__(self, log: DataFrame | None, options: spec.IngestOptions | None = None,
+                 work_dir: str | None = None, messages: DataFrame | None = None,
+                 seed: G.GuardSeed | None = None) -> None:
         self.options = options or spec.IngestOptions()
+        self.seed = seed
         self.rules = self.options.rules
         if messages is None:
             messages = distinct_messages(select_topics(log, topic_prefix=self.options.topic_prefix))
@@ -108,7 +110,7 @@ class CdcPipeline:
 
     def judged_payments(self, with_customers: bool | None = None) -> DataFrame:
         return G.judge_payments(self._clean(spec.FACT_PAYMENT), self.accepted_lines,
-                                self.accepted_customers, self.rules, with_customers)
+                                self.accepted_customers, self.rules, with_customers, self.seed)
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -211,16 +213,24 @@ class IngestResult:
     def stars(self) -> dict[str, DataFrame]:
         return {t: self.star(t) for t in spec.STAR_TABLES}
 
-    def outcomes(self) -> DataFrame:
-        """Stored outcomes: coordinates, seq, timestamp, result, stage, target_table, issues, issue_codes."""
-        return self.spark.read.parquet(self.outcomes_path)
+    def outcomes(self, batch_id: int | None = None) -> DataFrame:
+        """Stored outcomes: coordinates, seq, timestamp, result, stage, target_table, issues, issue_codes.
+
+        A message seen by several batches (a redelivery across micro-batches)
+        counts once, with the outcome of its first batch.
+        """
+        df = self.spark.read.parquet(self.outcomes_path)
+        if batch_id is not None:
+            return df.filter(F.col("batch_id") == batch_id)
+        return latest_by_key(df.withColumn("_first", -F.col("batch_id")), ["topic", "partition", "offset"],
+                             "_first").drop("_first")
 
     def dead_letters(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.dead_letters_path}/records")
 
 
-def run_batch_ingest(log: DataFrame, out_root: str, options: spec.IngestOptions | None = None,
-                     batch_id: int | None = None) -> IngestResult:
+def run_batch_ingest(log: DataFrame | None, out_root: str, options: spec.IngestOptions | None = None,
+                     batch_id: int | None = None, messages: DataFrame | None = None) -> IngestResult:
     """Runs the whole batch pipeline and writes its tables under ``out_root``.
 
     Writes the seven serving tables (one new batch), the outcome table (one row
@@ -228,18 +238,38 @@ def run_batch_ingest(log: DataFrame, out_root: str, options: spec.IngestOptions
     JSON documents. Rerunning with the same batch id rewrites the same batch, so
     the tables come out unchanged.
     """
-    spark = log.sparkSession
+    spark = (log if log is not None else messages).sparkSession
     out_root = out_root.rstrip("/")
-    pipeline = CdcPipeline(log, options, work_dir=f"{out_root}/_work")
-    result = IngestResult(spark, out_root, pipeline)
+    result = IngestResult(spark, out_root)
     if batch_id is None:
         batch_id = result.store.next_batch_id()
+    pipeline = CdcPipeline(log, options, work_dir=f"{out_root}/_work/batch_id={batch_id}", messages=messages)
+    result.pipeline = pipeline
     for table in spec.STAR_TABLES:
         result.store.write_batch(table, pipeline.star(table, with_seq=True), batch_id)
     write_outcomes(pipeline, result, batch_id)
     return result
 
 
+def replay_topics(log: DataFrame, out_root: str, topics: list[str], max_messages: int | None = None,
+                  options: spec.IngestOptions | None = None) -> DataFrame:
+    """Reprocesses chosen topics from the earliest offset into existing serving tables.
+
+    Topics are selected before anything is decoded; guardrail state starts empty.
+    The replay is written as a new, higher batch, so its rows replace rows of the
+    same primary key. Returns the replayed messages' outcomes.
+    """
+    if not topics:
+        raise ValueError("a replay needs at least one topic")
+    messages = distinct_messages(select_topics(log, topics=topics))
+    if max_messages is not None:
+        messages = messages.orderBy("seq").limit(max_messages)
+    result = IngestResult(log.sparkSession, out_root)
+    batch_id = result.store.next_batch_id()
+    run_batch_ingest(None, out_root, options, batch_id=batch_id, messages=messages)
+    return result.outcomes(batch_id).select("topic", "partition", "offset", "result", "target_table", "issue_codes")
+
+
 def write_outcomes(pipeline: CdcPipeline, result: IngestResult, batch_id: int) -> None:
     outcomes = pipeline.outcomes.select(
         "topic", "partition", "offset", "seq", "timestamp", "result", "stage", "target_table",

@@ -1,0 +1,56 @@
+"""Plain-SQL statements of some queries, used to cross-check the Spark jobs.
+
+Each statement reads the input tables as views named after them and returns
+the same rows as the job of the same name.
+"""
+
+from __future__ import annotations
+
+# Lag of each consumer group per topic, from log end offsets and latest commits.
+CONSUMER_LAG_SQL = """
+WITH ends AS (
+  SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_log GROUP BY topic, "partition"
+), commits AS (
+  SELECT DISTINCT * FROM consumer_commits
+), latest AS (
+  SELECT group_id, topic, "partition",
+         arg_max(committed_offset, (committed_at, committed_offset)) AS committed
+  FROM commits GROUP BY group_id, topic, "partition"
+), grid AS (
+  SELECT g.group_id, e.topic, e."partition", e.end_offset
+  FROM (SELECT DISTINCT group_id, topic FROM commits) g JOIN ends e ON e.topic = g.topic
+), lags AS (
+  SELECT grid.group_id, grid.topic,
+         greatest(grid.end_offset - coalesce(l.committed, 0), 0) AS plag
+  FROM grid LEFT JOIN latest l
+    ON l.group_id = grid.group_id AND l.topic = grid.topic AND l."partition" = grid."partition"
+)
+SELECT group_id, topic, CAST(sum(plag) AS BIGINT) AS lag, count(*) AS partitions,
+       CAST(max(plag) AS BIGINT) AS max_partition_lag
+FROM lags GROUP BY group_id, topic
+"""
+
+# Collections seen in the log without a source contract, and contracts never seen.
+CONTRACT_COVERAGE_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM change_log
+  WHERE value IS NOT NULL AND NOT starts_with(topic, '__')
+), seen AS (
+  SELECT array_to_string(string_split(topic, '.')[-2:], '.') AS data_collection, count(*) AS messages
+  FROM msgs GROUP BY 1
+), kept AS (
+  SELECT * FROM seen WHERE string_split(data_collection, '.')[2] <> 'debezium_signal'
+), src AS (
+  SELECT DISTINCT data_collection FROM source_contracts WHERE contract_kind = 'source'
+)
+SELECT k.data_collection, 'error' AS severity, CAST(k.messages AS BIGINT) AS messages
+FROM kept k WHERE k.data_collection NOT IN (SELECT data_collection FROM src)
+UNION ALL
+SELECT s.data_collection, 'warning' AS severity, CAST(0 AS BIGINT) AS messages
+FROM src s WHERE s.data_collection NOT IN (SELECT data_collection FROM kept)
+"""
+
+ORACLE_SQL = {
+    "consumer_lag": CONSUMER_LAG_SQL,
+    "audit_contract_coverage": CONTRACT_COVERAGE_SQL,
+}

@@ -114,3 +114,16 @@ class StarStore:
     def next_batch_id(self) -> int:
         ids = [b for t in spec.STAR_TABLES for b in self.batches(t)]
         return (max(ids) + 1) if ids else 0
+
+
+def read_star_current(store: StarStore, table: str) -> DataFrame:
+    """A serving table resolved to one row per primary key, as ``(table_name, primary_key, row_json)``.
+
+    ``primary_key`` holds the key values as text in key order; ``row_json`` all
+    columns of the winning row.
+    """
+    key = list(spec.RULES[table].key)
+    df = store.read(table)
+    return df.select(F.lit(table).alias("table_name"),
+                     F.array(*[F.col(k).cast("string") for k in key]).alias("primary_key"),
+                     F.to_json(F.struct(*[F.col(c) for c in spec.column_names(table)])).alias("row_json"))

@@ -41,7 +41,7 @@ def ingested(spark: SparkSession, log_path: str, options: spec.IngestOptions | N
     root = build_root(spark, log_path, options)
     log = read_change_log(spark, log_path)
     if path_exists(spark, f"{root}/{_DONE}"):
-        pipeline = CdcPipeline(log, options, work_dir=f"{root}/_work")
+        pipeline = CdcPipeline(log, options, work_dir=f"{root}/_work/batch_id=0")
         return IngestResult(spark, root, pipeline)
     result = run_batch_ingest(log, root, options, batch_id=0)
     fs, p = _hadoop_fs(spark, f"{root}/{_DONE}")
