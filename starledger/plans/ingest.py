@@ -29,7 +29,8 @@ from starledger.sources.star import StarStore, path_exists
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "seq", "timestamp", "key", "value",
                    "op", "source_position", "event_ts", "target_table"]
 
-_EMPTY_ISSUES = F.array().cast(f"array<{V.ISSUE_TYPE}>")
+def _empty_issues():
+    return F.array().cast(f"array<{V.ISSUE_TYPE}>")
 
 
 class CdcPipeline:
@@ -117,7 +118,7 @@ class CdcPipeline:
         """Payment rows with their final verdict columns (``issues`` incl. guard issues)."""
         v = self.validated[spec.FACT_PAYMENT]
         rejected = v.filter(F.col("map_error").isNotNull() | (F.size("issues") > 0)) \
-                    .withColumn("guard_issues", _EMPTY_ISSUES)
+                    .withColumn("guard_issues", _empty_issues())
         judged = self.judged_payments().select(*rejected.columns)
         return rejected.unionByName(judged)
 
@@ -128,7 +129,7 @@ class CdcPipeline:
             guard = F.col("guard_issues")
         else:
             df = self.validated[table]
-            guard = _EMPTY_ISSUES
+            guard = _empty_issues()
         stage = (F.when(F.col("map_error").isNotNull(), F.lit("map"))
                  .when(F.size("issues") > 0, F.lit("validate"))
                  .when(F.size(guard) > 0, F.lit("guard")))
@@ -148,7 +149,7 @@ class CdcPipeline:
             F.when(F.col("status") == "error", "dead_lettered").otherwise("skipped").alias("result"),
             F.when(F.col("status") == "error", "decode").alias("stage"),
             F.lit(None).cast("string").alias("target_table"),
-            _EMPTY_ISSUES.alias("issues"),
+            _empty_issues().alias("issues"),
             F.col("error"),
         )
         parts = [unrouted]
