@@ -49,19 +49,32 @@ def is_nullish(v: Column) -> Column:
 _KINDS = {"OBJECT": "OBJECT", "ARRAY": "ARRAY", "STRING": "STRING", "BOOLEAN": "BOOLEAN", "VOID": "NULL"}
 
 
+def _object_probe(v: Column) -> Column:
+    """True when the variant holds a JSON object.
+
+    Casting to a one-field struct of variant succeeds for any object (the field
+    is looked up by key, absent or not) and fails for every other value, without
+    walking the object's contents.
+    """
+    return F.try_variant_get(v, "$", "struct<zz:variant>").isNotNull()
+
+
 def kind(v: Column) -> Column:
     """Coarse JSON type of a variant: OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL.
 
-    SQL NULL when the value is absent.
+    SQL NULL when the value is absent. Objects are recognised without computing
+    their schema; ``schema_of_variant`` only ever sees scalars and arrays.
     """
     word = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
     lookup = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
-    return F.when(v.isNotNull(), F.coalesce(F.element_at(lookup, word), F.lit("NUMBER")))
+    return (F.when(v.isNull(), F.lit(None))
+            .when(_object_probe(v), F.lit("OBJECT"))
+            .otherwise(F.coalesce(F.element_at(lookup, word), F.lit("NUMBER"))))
 
 
 def is_object(v: Column) -> Column:
     """True when the variant holds a JSON object."""
-    return F.coalesce(kind(v) == "OBJECT", F.lit(False))
+    return F.coalesce(_object_probe(v), F.lit(False))
 
 
 def text(v: Column) -> Column:
@@ -71,12 +84,12 @@ def text(v: Column) -> Column:
 
 def is_truthy(v: Column) -> Column:
     """JSON truthiness as a dynamic language sees it: not null, "", 0, false, [] or {}."""
+    k = kind(v)
     t = text(v)
-    word = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
     falsy = F.coalesce(
-        ((word == "STRING") & (t == "")) | ((word == "BOOLEAN") & (t == "false"))
-        | (word == "VOID") | ((word == "OBJECT") & (t == "{}")) | ((word == "ARRAY") & (t == "[]"))
-        | (~word.isin("STRING", "BOOLEAN", "VOID", "OBJECT", "ARRAY") & (as_type(v, "double") == 0.0)),
+        ((k == "STRING") & (t == "")) | ((k == "BOOLEAN") & (t == "false")) | (k == "NULL")
+        | ((k == "OBJECT") & (t == "{}")) | ((k == "ARRAY") & (t == "[]"))
+        | ((k == "NUMBER") & (as_type(v, "double") == 0.0)),
         F.lit(False))
     return v.isNotNull() & ~falsy
 

@@ -194,10 +194,12 @@ class CdcPipeline:
 class IngestResult:
     """Where one batch ingest run left its tables."""
 
-    def __init__(self, spark: SparkSession, root: str, pipeline: CdcPipeline | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, pipeline: CdcPipeline | None = None,
+                 base: IngestResult | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = StarStore(spark, f"{self.root}/star")
+        self.base = base
+        self.store = StarStore(spark, f"{self.root}/star", base.store if base is not None else None)
         self.pipeline = pipeline
 
     @property
@@ -231,7 +233,8 @@ class IngestResult:
 
 
 def run_batch_ingest(log: DataFrame | None, out_root: str, options: spec.IngestOptions | None = None,
-                     batch_id: int | None = None, messages: DataFrame | None = None) -> IngestResult:
+                     batch_id: int | None = None, messages: DataFrame | None = None,
+                     base: IngestResult | None = None) -> IngestResult:
     """Runs the whole batch pipeline and writes its tables under ``out_root``.
 
     Writes the seven serving tables (one new batch), the outcome table (one row
@@ -241,7 +244,7 @@ def run_batch_ingest(log: DataFrame | None, out_root: str, options: spec.IngestO
     """
     spark = (log if log is not None else messages).sparkSession
     out_root = out_root.rstrip("/")
-    result = IngestResult(spark, out_root)
+    result = IngestResult(spark, out_root, base=base)
     if batch_id is None:
         batch_id = result.store.next_batch_id()
     pipeline = CdcPipeline(log, options, work_dir=f"{out_root}/_work/batch_id={batch_id}", messages=messages)
@@ -253,21 +256,23 @@ def run_batch_ingest(log: DataFrame | None, out_root: str, options: spec.IngestO
 
 
 def replay_topics(log: DataFrame, out_root: str, topics: list[str], max_messages: int | None = None,
-                  options: spec.IngestOptions | None = None) -> DataFrame:
+                  options: spec.IngestOptions | None = None, base: IngestResult | None = None) -> DataFrame:
     """Reprocesses chosen topics from the earliest offset into existing serving tables.
 
     Topics are selected before anything is decoded; guardrail state starts empty.
     The replay is written as a new, higher batch, so its rows replace rows of the
-    same primary key. Returns the replayed messages' outcomes.
+    same primary key. With ``base``, the existing tables are another build's and
+    the replay is layered over them in ``out_root``, leaving the base untouched.
+    Returns the replayed messages' outcomes.
     """
     if not topics:
         raise ValueError("a replay needs at least one topic")
     messages = distinct_messages(select_topics(log, topics=topics))
     if max_messages is not None:
         messages = messages.orderBy("seq").limit(max_messages)
-    result = IngestResult(log.sparkSession, out_root)
+    result = IngestResult(log.sparkSession, out_root, base=base)
     batch_id = result.store.next_batch_id()
-    run_batch_ingest(None, out_root, options, batch_id=batch_id, messages=messages)
+    run_batch_ingest(None, out_root, options, batch_id=batch_id, messages=messages, base=base)
     return result.outcomes(batch_id).select("topic", "partition", "offset", "result", "target_table", "issue_codes")
 
 

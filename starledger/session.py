@@ -18,6 +18,8 @@ PERFORMANCE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partitioned writes keep one open file per partition value instead of sorting each task.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
 }
 
 

@@ -67,11 +67,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class StarStore:
-    """Star tables under one root folder."""
+    """Star tables under one root folder, optionally layered over a read-only base store.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A layered store reads the base's batches and its own, and numbers its own
+    batches above the base's; writes go to its own folder only. That lets a
+    replay or repair add batches on top of existing tables without copying them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: StarStore | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -91,16 +97,31 @@ class StarStore:
             df = df.withColumn(part, bucket(F.col(_BUCKET_SOURCE[part])))
         parts = ["batch_id"] + ([part] if part else [])
         if part:
-            df = df.repartition(F.col(part))
+            # Few files per partition value; adaptive execution splits a hot day or bucket.
+            df = df.hint("rebalance", part)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*parts).parquet(self.path(table)))
 
-    def batches(self, table: str) -> list[int]:
+    def own_batches(self, table: str) -> list[int]:
         return list_batches(self.spark, self.path(table))
 
+    def batches(self, table: str) -> list[int]:
+        base = self.base.batches(table) if self.base is not None else []
+        return sorted(set(base) | set(self.own_batches(table)))
+
     def raw(self, table: str) -> DataFrame:
         """Every stored row of every batch, with ``seq`` and ``batch_id``."""
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+        parts = []
+        if self.base is not None and self.base.batches(table):
+            parts.append(self.base.raw(table))
+        if self.own_batches(table):
+            parts.append(self.spark.read.schema(self.schema(table)).parquet(self.path(table)))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema(table))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read(self, table: str, with_seq: bool = False) -> DataFrame:
         """The current table: one row per primary key (highest batch, then latest arrival)."""
@@ -113,6 +134,8 @@ class StarStore:
 
     def next_batch_id(self) -> int:
         ids = [b for t in spec.STAR_TABLES for b in self.batches(t)]
+        if self.base is not None:
+            ids += [b for t in spec.STAR_TABLES for b in self.base.batches(t)]
         return (max(ids) + 1) if ids else 0
 
 
