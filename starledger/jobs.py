@@ -24,6 +24,7 @@ from starledger.plans import quality as C
 from starledger.plans.ingest import IngestResult, run_batch_ingest
 from starledger.sources.change_log import read_change_log
 from starledger.sources.star import StarStore
+from starledger.sources.tables import read_table
 
 
 def table_path(sf_dir: str, name: str) -> str:
@@ -247,7 +248,7 @@ def quality_report(spark: SparkSession, sf_dir: str, as_of: Column | None = None
 def snapshot_quality_gate(spark: SparkSession, sf_dir: str, as_of: Column | None = None,
                           max_age: int = 300, allow_warnings: bool = False) -> DataFrame:
     session.prepare(spark)
-    snaps = spark.read.parquet(table_path(sf_dir, "dashboard_snapshots"))
+    snaps = read_table(spark, table_path(sf_dir, "dashboard_snapshots"), "dashboard_snapshots")
     if as_of is None:
         as_of = snaps.agg(F.max("captured_at")).scalar()
     return C.snapshot_quality_gate(snaps, as_of, max_age, allow_warnings)
@@ -255,7 +256,7 @@ def snapshot_quality_gate(spark: SparkSession, sf_dir: str, as_of: Column | None
 
 def quality_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     session.prepare(spark)
-    return C.quality_metrics(spark.read.parquet(table_path(sf_dir, "dashboard_snapshots")))
+    return C.quality_metrics(read_table(spark, table_path(sf_dir, "dashboard_snapshots"), "dashboard_snapshots"))
 
 
 def dashboard_snapshot(spark: SparkSession, sf_dir: str, as_of: Column | None = None,
@@ -338,7 +339,7 @@ def backfill_payment_context(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- Audits ----------------------------------------------------------------------------------
 
 def _contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(sf_dir, "source_contracts"))
+    return read_table(spark, table_path(sf_dir, "source_contracts"), "source_contracts")
 
 
 def audit_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -511,14 +512,14 @@ def write_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     from starledger.plans.monitoring import write_latency as q
 
     session.prepare(spark)
-    return q(spark.read.parquet(table_path(sf_dir, "metric_samples")))
+    return q(read_table(spark, table_path(sf_dir, "metric_samples"), "metric_samples"))
 
 
 def alert_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     from starledger.plans.monitoring import alert_evaluation as q
 
     session.prepare(spark)
-    return q(spark.read.parquet(table_path(sf_dir, "metric_samples")))
+    return q(read_table(spark, table_path(sf_dir, "metric_samples"), "metric_samples"))
 
 
 def source_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -532,7 +533,7 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     session.prepare(spark)
     log = read_change_log(spark, table_path(sf_dir, "change_log"))
-    return q(log, spark.read.parquet(table_path(sf_dir, "consumer_commits")))
+    return q(log, read_table(spark, table_path(sf_dir, "consumer_commits"), "consumer_commits"))
 
 
 # --- Legacy notebook jobs --------------------------------------------------------------------
@@ -566,4 +567,4 @@ def legacy_user_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     session.prepare(spark)
     log = read_change_log(spark, table_path(sf_dir, "change_log"), topics=[LEGACY_USER_TOPIC])
-    return q(distinct_messages(log), spark.read.parquet(table_path(sf_dir, "service_regions")))
+    return q(distinct_messages(log), read_table(spark, table_path(sf_dir, "service_regions"), "service_regions"))

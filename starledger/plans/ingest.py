@@ -29,6 +29,15 @@ from starledger.sources.star import StarStore, path_exists
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "seq", "timestamp", "key", "value",
                    "op", "source_position", "event_ts", "target_table"]
 
+SEQ_DDL = "struct<ts:timestamp,topic:string,partition:int,offset:bigint>"
+OUTCOME_DDL = (f"topic string, partition int, offset bigint, seq {SEQ_DDL}, timestamp timestamp, result string, "
+               f"stage string, target_table string, issues array<{V.ISSUE_TYPE}>, issue_codes array<string>, "
+               f"batch_id int")
+DEAD_LETTER_DDL = (f"topic string, partition int, offset bigint, key string, value string, stage string, "
+                   f"error string, metadata struct<validation_error_code:string,table:string,field:string,"
+                   f"issues:array<{V.ISSUE_TYPE}>>, failed_at timestamp, batch_id int")
+
+
 def _empty_issues():
     return F.array().cast(f"array<{V.ISSUE_TYPE}>")
 
@@ -64,9 +73,10 @@ class CdcPipeline:
         lets each branch read only its own partition and columns.
         """
         path = f"{self.work_dir}/events"
+        decoded = D.decode_events(self.messages)
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            D.decode_events(self.messages).write.mode("overwrite").partitionBy("target_table").parquet(path)
-        return self.spark.read.parquet(path)
+            decoded.write.mode("overwrite").partitionBy("target_table").parquet(path)
+        return self.spark.read.schema(decoded.schema).parquet(path)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -77,15 +87,14 @@ class CdcPipeline:
         plain columns of this table instead of re-deriving them.
         """
         path = f"{self.work_dir}/rows"
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
-            return self.spark.read.parquet(path)
         parts = [V.validate_rows(M.map_table(self.events, t, MESSAGE_COLUMNS), t, self.rules)
                  for t in spec.STAR_TABLES]
         wide = parts[0]
         for p in parts[1:]:
             wide = wide.unionByName(p, allowMissingColumns=True)
-        wide.write.mode("overwrite").partitionBy("target_table").parquet(path)
-        return self.spark.read.parquet(path)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            wide.write.mode("overwrite").partitionBy("target_table").parquet(path)
+        return self.spark.read.schema(wide.schema).parquet(path)
 
     @cached_property
     def validated(self) -> dict[str, DataFrame]:
@@ -222,14 +231,14 @@ class IngestResult:
         A message seen by several batches (a redelivery across micro-batches)
         counts once, with the outcome of its first batch.
         """
-        df = self.spark.read.parquet(self.outcomes_path)
+        df = self.spark.read.schema(OUTCOME_DDL).parquet(self.outcomes_path)
         if batch_id is not None:
             return df.filter(F.col("batch_id") == batch_id)
         return latest_by_key(df.withColumn("_first", -F.col("batch_id")), ["topic", "partition", "offset"],
                              "_first").drop("_first")
 
     def dead_letters(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.dead_letters_path}/records")
+        return self.spark.read.schema(DEAD_LETTER_DDL).parquet(f"{self.dead_letters_path}/records")
 
 
 def run_batch_ingest(log: DataFrame | None, out_root: str, options: spec.IngestOptions | None = None,
@@ -285,7 +294,6 @@ def write_outcomes(pipeline: CdcPipeline, result: IngestResult, batch_id: int) -
     records = pipeline.dead_letters().withColumn("batch_id", F.lit(batch_id))
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{result.dead_letters_path}/records"))
-    published = O.dead_letter_json(result.spark.read.parquet(f"{result.dead_letters_path}/records")
-                                   .filter(F.col("batch_id") == batch_id).drop("batch_id"),
+    published = O.dead_letter_json(result.dead_letters().filter(F.col("batch_id") == batch_id).drop("batch_id"),
                                    pipeline.options.include_payloads)
     published.select("value").write.mode("overwrite").text(f"{result.dead_letters_path}/published/batch_id={batch_id}")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starledger import session, spec
 from starledger.operators import guardrails as G
 from starledger.operators.upsert import latest_by_key
-from starledger.plans.ingest import CdcPipeline, IngestResult, write_outcomes
+from starledger.plans.ingest import OUTCOME_DDL, CdcPipeline, IngestResult, write_outcomes
 from starledger.sources.change_log import COORDINATES, distinct_messages, read_change_log, select_topics
 from starledger.sources.star import path_exists
 
@@ -62,7 +62,8 @@ class StreamingIngest:
         path = f"{self.out_root}/outcomes"
         if not path_exists(spark, path):
             return messages
-        done = spark.read.parquet(path).filter(F.col("batch_id") < batch_id).select(*COORDINATES)
+        done = spark.read.schema(OUTCOME_DDL).parquet(path).filter(F.col("batch_id") < batch_id) \
+                    .select(*COORDINATES)
         return messages.join(done, COORDINATES, "left_anti")
 
     def seed(self, spark: SparkSession, pipeline: CdcPipeline, batch_id: int) -> G.GuardSeed:
