@@ -103,6 +103,31 @@ def source_lag(events: DataFrame, window: str = "5 minutes", limit_ms: int = 60_
                      (F.col("max_lag_ms") > limit_ms).alias("over_limit"))
 
 
+# Lag of each consumer group per topic, from log end offsets and latest commits.
+CONSUMER_LAG_SQL = """
+WITH ends AS (
+  SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_log GROUP BY topic, "partition"
+), commits AS (
+  SELECT DISTINCT * FROM consumer_commits
+), latest AS (
+  SELECT group_id, topic, "partition",
+         arg_max(committed_offset, (committed_at, committed_offset)) AS committed
+  FROM commits GROUP BY group_id, topic, "partition"
+), grid AS (
+  SELECT g.group_id, e.topic, e."partition", e.end_offset
+  FROM (SELECT DISTINCT group_id, topic FROM commits) g JOIN ends e ON e.topic = g.topic
+), lags AS (
+  SELECT grid.group_id, grid.topic,
+         greatest(grid.end_offset - coalesce(l.committed, 0), 0) AS plag
+  FROM grid LEFT JOIN latest l
+    ON l.group_id = grid.group_id AND l.topic = grid.topic AND l."partition" = grid."partition"
+)
+SELECT group_id, topic, CAST(sum(plag) AS BIGINT) AS lag, count(*) AS partitions,
+       CAST(max(plag) AS BIGINT) AS max_partition_lag
+FROM lags GROUP BY group_id, topic
+"""
+
+
 def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     """Records each consumer group still has to read, per topic."""
     ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
@@ -177,16 +202,23 @@ def _rule_values(samples: DataFrame, rule: AlertRule, window_seconds: int = 300)
                        "series", "sample_ts", F.coalesce(holds, F.lit(False)).alias("holds"))
 
 
-def alert_evaluation(samples: DataFrame, rules: tuple[AlertRule, ...] = ALERT_RULES) -> DataFrame:
+def alert_evaluation(samples: DataFrame, rules: tuple[AlertRule, ...] = ALERT_RULES,
+                     stale_seconds: int = 300) -> DataFrame:
     """Each alert firing: the series, when its condition started holding, when the alert fired
-    (after holding for the rule's duration) and the last instant it still held."""
+    (after holding for the rule's duration) and the last instant it still held.
+
+    A run of samples holding the condition ends when a sample does not hold it,
+    or when the series goes unscraped for more than ``stale_seconds``.
+    """
     clean = clean_samples(samples)
     vals = None
     for r in rules:
         v = _rule_values(clean, r)
         vals = v if vals is None else vals.unionByName(v)
     w = Window.partitionBy("alert", "series").orderBy("sample_ts")
-    runs = vals.withColumn("_brk", (F.lag("holds", 1, False).over(w) != F.col("holds")).cast("int")) \
+    gap = F.col("sample_ts").cast("long") - F.lag("sample_ts").over(w).cast("long")
+    brk = (F.lag("holds", 1, False).over(w) != F.col("holds")) | F.coalesce(gap > stale_seconds, F.lit(False))
+    runs = vals.withColumn("_brk", brk.cast("int")) \
                .withColumn("run", F.sum("_brk").over(w)).filter(F.col("holds"))
     per_run = runs.groupBy("alert", "series", "run", "hold_seconds").agg(
         F.min("sample_ts").alias("condition_start"), F.max("sample_ts").alias("last_true"),
