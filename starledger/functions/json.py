@@ -45,35 +45,35 @@ def is_nullish(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-# Leading word of schema_of_variant -> coarse JSON type; numeric types fall through.
-_KINDS = {"OBJECT": "OBJECT", "ARRAY": "ARRAY", "STRING": "STRING", "BOOLEAN": "BOOLEAN", "VOID": "NULL"}
-
-
 def _object_probe(v: Column) -> Column:
     """True when the variant holds a JSON object.
 
-    Casting to a one-field struct of variant succeeds for any object (the field
-    is looked up by key, absent or not) and fails for every other value, without
-    walking the object's contents.
+    Casting to a one-field struct of variant succeeds for any object without
+    walking its contents, which makes it the cheap test for large values that
+    are usually objects (envelopes, row images). On other values the failed cast
+    is slower, so small values are typed with :func:`kind` instead.
     """
     return F.try_variant_get(v, "$", "struct<zz:variant>").isNotNull()
 
 
 def kind(v: Column) -> Column:
-    """Coarse JSON type of a variant: OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL.
+    """Coarse JSON type of a small variant: OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL.
 
-    SQL NULL when the value is absent. Objects are recognised without computing
-    their schema; ``schema_of_variant`` only ever sees scalars and arrays.
+    SQL NULL when the value is absent. Reads the value's schema, which is cheap
+    for scalars and small objects; use :func:`is_object` on large documents.
     """
-    word = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
-    lookup = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+    sch = F.schema_of_variant(v)
     return (F.when(v.isNull(), F.lit(None))
-            .when(_object_probe(v), F.lit("OBJECT"))
-            .otherwise(F.coalesce(F.element_at(lookup, word), F.lit("NUMBER"))))
+            .when(sch == "STRING", F.lit("STRING"))
+            .when(sch == "VOID", F.lit("NULL"))
+            .when(sch == "BOOLEAN", F.lit("BOOLEAN"))
+            .when(sch.startswith("OBJECT"), F.lit("OBJECT"))
+            .when(sch.startswith("ARRAY"), F.lit("ARRAY"))
+            .otherwise(F.lit("NUMBER")))
 
 
 def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
+    """True when the variant holds a JSON object (cheap for large objects)."""
     return F.coalesce(_object_probe(v), F.lit(False))
 
 
@@ -91,7 +91,7 @@ def is_truthy(v: Column) -> Column:
         | ((k == "OBJECT") & (t == "{}")) | ((k == "ARRAY") & (t == "[]"))
         | ((k == "NUMBER") & (as_type(v, "double") == 0.0)),
         F.lit(False))
-    return v.isNotNull() & ~falsy
+    return F.when(v.isNull(), F.lit(False)).otherwise(~falsy)
 
 
 def whole_number(v: Column, type_name: str = "bigint") -> Column:

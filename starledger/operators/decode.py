@@ -30,27 +30,19 @@ POSITION_PARTS = (("lsn", "lsn"), ("scn", "scn"), ("file", "file"), ("pos", "pos
 
 
 def document(v: Column) -> tuple[Column, Column]:
-    """(document, unreadable) for a before/after value: objects stay, JSON text is parsed."""
-    k = J.kind(v)
+    """(document, unreadable) for a before/after value: objects stay, JSON text is parsed.
+
+    Objects -- the common case -- are recognised by the cheap object probe; only
+    other values have their type read.
+    """
+    obj = J.is_object(v)
+    k = F.when(obj, F.lit("OBJECT")).otherwise(J.kind(v))
     parsed = F.try_parse_json(J.text(v))
-    doc = F.when(k == "STRING", parsed).when(k.isNotNull() & (k != "NULL"), v)
-    bad = F.coalesce((k == "STRING") & parsed.isNull(), F.lit(False))
+    doc = F.when(obj, v).when(k == "STRING", parsed).when(k.isNotNull() & (k != "NULL"), v)
+    bad = F.coalesce(~obj & (k == "STRING") & parsed.isNull(), F.lit(False))
     return doc, bad
 
 
-def _falsy_to_null(v: Column) -> Column:
-    return F.when(J.is_truthy(v), v)
-
-
-def source_position(source: Column) -> Column:
-    """``name:value`` parts joined with ``|``; ``unknown`` when the source has none."""
-    parts = [F.concat(F.lit(f"{name}:"), J.text(J.get(source, key))) for name, key in POSITION_PARTS]
-    tx = F.coalesce(_falsy_to_null(J.get(source, "txId")), J.get(source, "tx_id"))
-    parts.append(F.concat(F.lit("tx:"), J.text(tx)))
-    joined = F.concat_ws("|", *parts)
-    return F.when(joined == "", F.lit("unknown")).otherwise(joined)
-
-
 def route(source_table: Column, routes: dict[str, str] | None = None) -> Column:
     """Serving table fed by a (lower-cased) source table; NULL for tables nobody maps."""
     routes = routes or spec.ROUTES
@@ -68,38 +60,47 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
     themselves; :func:`decode_changes` nulls them for non-ok rows.
     """
     text = F.col("value").cast("string")
+    # Each sub-document is extracted once into a column before it is inspected:
+    # expressions inside conditional branches escape common-subexpression
+    # elimination, so reading a nested value inline would repeat the extraction.
     df = messages.withColumn("_root", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
     root = F.col("_root")
     payload = J.get(root, "payload")
-    df = (df.withColumn("_root_ok", J.is_object(root))
-            .withColumn("_env", F.when(payload.isNotNull(), payload).otherwise(root))
-            .withColumn("_payload_null", F.coalesce(F.is_variant_null(payload), F.lit(False))))
+    df = df.select("*", J.is_object(root).alias("_root_ok"), payload.alias("_payload"))
+    df = df.select("*", F.when(F.col("_payload").isNotNull(), F.col("_payload")).otherwise(root).alias("_env"),
+                   F.coalesce(F.is_variant_null(F.col("_payload")), F.lit(False)).alias("_payload_null"))
     env = F.col("_env")
-    source = J.get(env, "source")
-    df = df.withColumn("_source", F.when(J.is_object(source), source))
+    df = df.select("*", J.is_object(env).alias("_env_ok"), J.get(env, "source").alias("_source_v"),
+                   J.get(env, "op").alias("_op_v"), J.get(env, "before").alias("_before_v"),
+                   J.get(env, "after").alias("_after_v"), J.as_type(J.get(env, "ts_ms"), "bigint").alias("capture_ms"))
+    df = df.select("*", F.when(J.is_object(F.col("_source_v")), F.col("_source_v")).alias("_source"))
     source_obj = F.col("_source")
-
-    def table_name(key: str) -> Column:
-        t = J.text(J.get(source_obj, key))
-        return F.when(t != "", t)
-
-    table = F.lower(F.coalesce(table_name("table"), table_name("collection")))
-    database = J.text(F.coalesce(_falsy_to_null(J.get(source_obj, "db")), J.get(source_obj, "database")))
-    op = F.coalesce(J.text(_falsy_to_null(J.get(env, "op"))), F.lit("u"))
-    before, before_bad = document(J.get(env, "before"))
-    after, after_bad = document(J.get(env, "after"))
-    capture_ms = J.as_type(J.get(env, "ts_ms"), "bigint")
-    source_ms = J.as_type(J.get(source_obj, "ts_ms"), "bigint")
+    df = df.select("*", J.get(source_obj, "txId").alias("_tx_v"), J.get(source_obj, "tx_id").alias("_tx_id_v"),
+                   J.get(source_obj, "db").alias("_db_v"), J.get(source_obj, "database").alias("_database_v"),
+                   J.get_as(source_obj, "table", "string").alias("_table_s"),
+                   J.get_as(source_obj, "collection", "string").alias("_collection_s"),
+                   J.as_type(J.get(source_obj, "ts_ms"), "bigint").alias("source_ms"),
+                   *[J.get_as(source_obj, key, "string").alias(f"_pos_{name}") for name, key in POSITION_PARTS])
+
+    def nonempty(c: str) -> Column:
+        return F.when(F.col(c) != "", F.col(c))
+
+    table = F.lower(F.coalesce(nonempty("_table_s"), nonempty("_collection_s")))
+    database = J.text(F.when(J.is_truthy(F.col("_db_v")), F.col("_db_v")).otherwise(F.col("_database_v")))
+    op = F.coalesce(J.text(F.when(J.is_truthy(F.col("_op_v")), F.col("_op_v"))), F.lit("u"))
+    tx = F.when(J.is_truthy(F.col("_tx_v")), F.col("_tx_v")).otherwise(F.col("_tx_id_v"))
+    parts = [F.concat(F.lit(f"{name}:"), F.col(f"_pos_{name}")) for name, _ in POSITION_PARTS]
+    parts.append(F.concat(F.lit("tx:"), J.text(tx)))
+    joined = F.concat_ws("|", *parts)
+    before, before_bad = document(F.col("_before_v"))
+    after, after_bad = document(F.col("_after_v"))
 
     df = df.select(
         "*",
-        J.is_object(env).alias("_env_ok"),
         table.alias("source_table"),
         database.alias("database"),
         op.alias("op"),
-        source_position(source_obj).alias("source_position"),
-        capture_ms.alias("capture_ms"),
-        source_ms.alias("source_ms"),
+        F.when(joined == "", F.lit("unknown")).otherwise(joined).alias("source_position"),
         before.alias("_before"), before_bad.alias("_before_bad"),
         after.alias("_after"), after_bad.alias("_after_bad"),
     )
@@ -127,8 +128,7 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
     )
     df = df.withColumn("status", status).withColumn("error", error)
     df = df.withColumn("target_table", F.when(F.col("status") == "ok", route(F.col("source_table"), routes)))
-    return df.drop("_root", "_root_ok", "_env", "_payload_null", "_source", "_env_ok",
-                   "_before", "_before_bad", "_after", "_after_bad")
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 DECODE_COLUMNS = ["topic", "partition", "offset", "status", "source_table", "database", "op",

@@ -74,6 +74,11 @@ class CdcPipeline:
         """
         path = f"{self.work_dir}/events"
         decoded = D.decode_events(self.messages)
+        if not self.options.include_payloads:
+            # Redacted dead letters only need to know whether a key or value was sent.
+            marker = F.lit(b"").cast("binary")
+            decoded = decoded.withColumn("key", F.when(F.col("key").isNotNull(), marker)) \
+                             .withColumn("value", F.when(F.col("value").isNotNull(), marker))
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             decoded.write.mode("overwrite").partitionBy("target_table").parquet(path)
         return self.spark.read.schema(decoded.schema).parquet(path)
@@ -124,12 +129,18 @@ class CdcPipeline:
 
     @cached_property
     def payments(self) -> DataFrame:
-        """Payment rows with their final verdict columns (``issues`` incl. guard issues)."""
+        """Payment rows with their final verdict columns (``guard_issues``), written once as a work table."""
         v = self.validated[spec.FACT_PAYMENT]
         rejected = v.filter(F.col("map_error").isNotNull() | (F.size("issues") > 0)) \
                     .withColumn("guard_issues", _empty_issues())
         judged = self.judged_payments().select(*rejected.columns)
-        return rejected.unionByName(judged)
+        return self._stage("payments", rejected.unionByName(judged))
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.work_dir}/{name}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def table_rows(self, table: str) -> DataFrame:
         """All mapped rows of a table with ``stage`` and final ``issues``."""
@@ -168,7 +179,7 @@ class CdcPipeline:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.withColumn("issue_codes", O.issue_codes(F.col("issues")))
+        return self._stage("outcomes", out.withColumn("issue_codes", O.issue_codes(F.col("issues"))))
 
     def message_outcomes(self) -> DataFrame:
         return self.outcomes.select(*O.OUTCOME_COLUMNS)
