@@ -72,12 +72,16 @@ class StarStore:
     A layered store reads the base's batches and its own, and numbers its own
     batches above the base's; writes go to its own folder only. That lets a
     replay or repair add batches on top of existing tables without copying them.
+    ``batch_offset`` shifts this store's own batch ids when read, so an existing
+    build can be layered above an earlier one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: StarStore | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, base: StarStore | None = None,
+                 batch_offset: int = 0) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.batch_offset = batch_offset
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -103,7 +107,7 @@ class StarStore:
            .partitionBy(*parts).parquet(self.path(table)))
 
     def own_batches(self, table: str) -> list[int]:
-        return list_batches(self.spark, self.path(table))
+        return [b + self.batch_offset for b in list_batches(self.spark, self.path(table))]
 
     def batches(self, table: str) -> list[int]:
         base = self.base.batches(table) if self.base is not None else []
@@ -115,7 +119,10 @@ class StarStore:
         if self.base is not None and self.base.batches(table):
             parts.append(self.base.raw(table))
         if self.own_batches(table):
-            parts.append(self.spark.read.schema(self.schema(table)).parquet(self.path(table)))
+            own = self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+            if self.batch_offset:
+                own = own.withColumn("batch_id", F.col("batch_id") + F.lit(self.batch_offset))
+            parts.append(own)
         if not parts:
             return self.spark.createDataFrame([], self.schema(table))
         out = parts[0]

@@ -7,7 +7,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
-from starledger import jobs
+from starledger import jobs, spec
 from tests import sequential_model as model
 
 
@@ -20,8 +20,8 @@ def _messages(path: str):
                "value": r["value"], "timestamp": ts}
 
 
-def _spark_outcomes(spark, folder):
-    rows = jobs.message_outcomes(spark, folder).collect()
+def _spark_outcomes(spark, folder, options=None):
+    rows = jobs.build(spark, folder, options).outcomes().collect()
     return {(r.topic, r.partition, r.offset): (r.result, r.stage, r.target_table, list(r.issue_codes)) for r in rows}
 
 
@@ -33,3 +33,13 @@ def test_outcomes_match_sequential_model(spark, data_dir, folder):
     assert set(got) == set(expected)
     diffs = [(k, got[k], expected[k]) for k in expected if got[k] != expected[k]]
     assert not diffs, diffs[:10]
+
+
+def test_strict_references_match_the_model(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    expected = model.outcomes(_messages(f"{path}/change_log.parquet"), strict=True)
+    options = spec.IngestOptions(rules=spec.BusinessRules(reference_mode="strict"))
+    got = _spark_outcomes(spark, path, options)
+    diffs = [(k, got.get(k), expected[k]) for k in expected if got.get(k) != expected[k]]
+    assert not diffs, diffs[:10]
+    assert any("unknown_order_reference" in v[3] for v in expected.values())
