@@ -239,14 +239,13 @@ class IngestResult:
     def outcomes(self, batch_id: int | None = None) -> DataFrame:
         """Stored outcomes: coordinates, seq, timestamp, result, stage, target_table, issues, issue_codes.
 
-        A message seen by several batches (a redelivery across micro-batches)
-        counts once, with the outcome of its first batch.
+        Batches never share a message: a batch run or micro-batch drops messages
+        an earlier batch already accounted for, so the stored rows are read as they are.
         """
         df = self.spark.read.schema(OUTCOME_DDL).parquet(self.outcomes_path)
         if batch_id is not None:
             return df.filter(F.col("batch_id") == batch_id)
-        return latest_by_key(df.withColumn("_first", -F.col("batch_id")), ["topic", "partition", "offset"],
-                             "_first").drop("_first")
+        return df
 
     def dead_letters(self) -> DataFrame:
         return self.spark.read.schema(DEAD_LETTER_DDL).parquet(f"{self.dead_letters_path}/records")
