@@ -73,16 +73,30 @@ class CdcPipeline:
         lets each branch read only its own partition and columns.
         """
         path = f"{self.work_dir}/events"
+        staged = self._read_staged(path)
+        if staged is not None:
+            return staged
         decoded = D.decode_events(self.messages)
         if not self.options.include_payloads:
             # Redacted dead letters only need to know whether a key or value was sent.
             marker = F.lit(b"").cast("binary")
             decoded = decoded.withColumn("key", F.when(F.col("key").isNotNull(), marker)) \
                              .withColumn("value", F.when(F.col("value").isNotNull(), marker))
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            decoded.write.mode("overwrite").partitionBy("target_table").parquet(path)
+        decoded.write.mode("overwrite").partitionBy("target_table").parquet(path)
         return self.spark.read.schema(decoded.schema).parquet(path)
 
+    def _read_staged(self, path: str) -> DataFrame | None:
+        """A finished work table, read by its own schema; None when it must be (re)built.
+
+        A finished table without data files (an empty batch) is rebuilt, which is cheap.
+        """
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        try:
+            return self.spark.read.parquet(path)
+        except Exception:
+            return None
+
     @cached_property
     def rows(self) -> DataFrame:
         """Mapped and validated rows of all seven tables, written once as a work table.
@@ -92,13 +106,15 @@ class CdcPipeline:
         plain columns of this table instead of re-deriving them.
         """
         path = f"{self.work_dir}/rows"
+        staged = self._read_staged(path)
+        if staged is not None:
+            return staged
         parts = [V.validate_rows(M.map_table(self.events, t, MESSAGE_COLUMNS), t, self.rules)
                  for t in spec.STAR_TABLES]
         wide = parts[0]
         for p in parts[1:]:
             wide = wide.unionByName(p, allowMissingColumns=True)
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            wide.write.mode("overwrite").partitionBy("target_table").parquet(path)
+        wide.write.mode("overwrite").partitionBy("target_table").parquet(path)
         return self.spark.read.schema(wide.schema).parquet(path)
 
     @cached_property
@@ -138,8 +154,10 @@ class CdcPipeline:
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.work_dir}/{name}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
+        staged = self._read_staged(path)
+        if staged is not None:
+            return staged
+        df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def table_rows(self, table: str) -> DataFrame:
