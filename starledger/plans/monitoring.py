@@ -69,6 +69,42 @@ def counter_increases(samples: DataFrame) -> DataFrame:
         .otherwise(F.col("value") - F.col("_prev"))).drop("_prev")
 
 
+# Write count, total, maximum and mean per instance and five-minute window, from counters with resets.
+WRITE_LATENCY_SQL = """
+WITH s AS (
+  SELECT DISTINCT metric, job, instance, to_json(labels) AS labels, sample_ts, value
+  FROM metric_samples
+  WHERE metric IN ('transformer_write_latency_seconds_count', 'transformer_write_latency_seconds_sum',
+                   'transformer_write_latency_seconds_max')
+    AND value IS NOT NULL AND NOT isnan(value)
+), w AS (
+  SELECT *, CAST(to_timestamp(floor(epoch(sample_ts) / 300) * 300) AT TIME ZONE 'UTC' AS TIMESTAMP) AS window_start
+  FROM s
+), pairs AS (
+  SELECT metric, instance, window_start, value,
+         lag(value) OVER (PARTITION BY metric, job, instance, labels ORDER BY sample_ts) AS prev
+  FROM w WHERE metric <> 'transformer_write_latency_seconds_max'
+), inc AS (
+  SELECT instance, window_start,
+         sum(CASE WHEN metric LIKE '%_count' THEN CASE WHEN value < prev THEN value ELSE value - prev END END) AS writes,
+         sum(CASE WHEN metric LIKE '%_sum' THEN CASE WHEN value < prev THEN value ELSE value - prev END END) AS secs,
+         count(CASE WHEN metric LIKE '%_count' THEN 1 END) AS n_pairs
+  FROM pairs WHERE prev IS NOT NULL GROUP BY instance, window_start
+), mx AS (
+  SELECT instance, window_start, max(value) AS max_seconds
+  FROM w WHERE metric = 'transformer_write_latency_seconds_max' GROUP BY instance, window_start
+), j AS (
+  SELECT coalesce(inc.instance, mx.instance) AS instance, coalesce(inc.window_start, mx.window_start) AS window_start,
+         coalesce(inc.writes, 0.0) AS writes, coalesce(inc.secs, 0.0) AS write_seconds, mx.max_seconds,
+         coalesce(inc.n_pairs, 0) AS n_pairs
+  FROM inc FULL OUTER JOIN mx ON inc.instance = mx.instance AND inc.window_start = mx.window_start
+)
+SELECT instance, window_start, writes, write_seconds, max_seconds,
+       CASE WHEN writes <> 0 THEN write_seconds / writes END AS mean_seconds
+FROM j WHERE n_pairs > 0 OR max_seconds IS NOT NULL
+"""
+
+
 def write_latency(samples: DataFrame, window: str = "5 minutes") -> DataFrame:
     """Write count, total, max and mean time per instance and tumbling window."""
     base = "transformer_write_latency_seconds"

@@ -16,20 +16,21 @@ from starledger import jobs
 from starledger.operators import legacy as L
 from starledger.operators.audit import CONTRACT_COVERAGE_SQL
 from starledger.plans import monitoring as M
-from starledger.plans.monitoring import CONSUMER_LAG_SQL
+from starledger.plans.monitoring import CONSUMER_LAG_SQL, WRITE_LATENCY_SQL
 from tests.cdc_builder import LogBuilder
 
 
-ORACLE_SQL = {"consumer_lag": CONSUMER_LAG_SQL, "audit_contract_coverage": CONTRACT_COVERAGE_SQL}
+ORACLE_SQL = {"consumer_lag": CONSUMER_LAG_SQL, "audit_contract_coverage": CONTRACT_COVERAGE_SQL,
+              "write_latency": WRITE_LATENCY_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_queries_match_their_sql(spark, data_dir, name):
     con = duckdb.connect()
-    for t in ("change_log", "consumer_commits", "source_contracts"):
+    for t in ("change_log", "consumer_commits", "source_contracts", "metric_samples"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
-    want = sorted(tuple(r) for r in con.execute(ORACLE_SQL[name]).fetchall())
-    got = sorted(tuple(r) for r in getattr(jobs, name)(spark, f"{data_dir}/sf0.01").collect())
+    want = sorted((tuple(r) for r in con.execute(ORACLE_SQL[name]).fetchall()), key=repr)
+    got = sorted((tuple(r) for r in getattr(jobs, name)(spark, f"{data_dir}/sf0.01").collect()), key=repr)
     assert got == want
 
 
