@@ -64,3 +64,13 @@ def dead_letter_json(records: DataFrame, include_payloads: bool = False) -> Data
     doc = F.to_json(F.struct(*[F.col(c) for c in records.columns]))
     key = F.col("key") if include_payloads else F.lit(None).cast("string")
     return records.select(key.alias("key"), doc.alias("value"))
+
+
+def publish_dead_letters(records: DataFrame, options: dict[str, str], include_payloads: bool = False) -> None:
+    """Publishes dead-letter documents to a Kafka topic (requires the Spark Kafka connector).
+
+    ``options`` carry ``kafka.bootstrap.servers`` and ``topic``. Without payloads
+    the messages carry no key, so nothing of the rejected message leaves redacted.
+    """
+    docs = dead_letter_json(records, include_payloads)
+    docs.write.format("kafka").options(**options).save()

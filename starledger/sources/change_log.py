@@ -70,3 +70,18 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     This is the single full shuffle of the log, keyed on the coordinates.
     """
     return log.dropDuplicates(COORDINATES).withColumn("seq", arrival_order())
+
+
+def read_kafka_change_log(spark: SparkSession, options: dict[str, str], streaming: bool = False) -> DataFrame:
+    """Reads the change log straight from Kafka (requires the Spark Kafka connector).
+
+    ``options`` are the connector's options (``kafka.bootstrap.servers``,
+    ``subscribe`` or ``subscribePattern``, security settings). Reads start at the
+    earliest offsets and see committed records only, as a replay needs. The
+    result has the change-log columns, so every operator works on it unchanged.
+    """
+    reader = spark.readStream if streaming else spark.read
+    df = (reader.format("kafka").option("startingOffsets", "earliest")
+          .option("kafka.isolation.level", "read_committed").options(**options).load())
+    return df.select("topic", "partition", "offset", "key", "value", "timestamp",
+                     F.col("timestampType").alias("timestamp_type"))
