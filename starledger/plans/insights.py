@@ -156,7 +156,7 @@ def date_dimension(star: dict[str, DataFrame]) -> DataFrame:
         F.dayofweek("date").isin(1, 7).alias("is_weekend"))
 
 
-def supplier_dimension(events: DataFrame, topic: str = "cdc.prod.acmemed.oracle.ERP_APP.SUPPLIERS") -> DataFrame:
+def supplier_dimension(events: DataFrame, topic: str = spec.CDC_TOPIC_PREFIX + "oracle.ERP_APP.SUPPLIERS") -> DataFrame:
     """Current supplier name and country; field names matched case-insensitively."""
     ev = events.filter((F.col("status") == "ok") & (F.col("topic") == topic))
     lowered = F.transform_keys(J.as_type(F.col("image"), "map<string,variant>"), lambda k, v: F.lower(k))
