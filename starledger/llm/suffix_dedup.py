@@ -80,19 +80,27 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarra
 
 
 def _seeds(length: int):
+    """Every anchor with its seed hash. Seeds that repeat within a batch are known to: their anchors
+    are marked and spread over the receivers, and one unmarked row stands for them at the seed's own."""
+
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
             rows = find_anchors(data, bounds, length)
+            _, first, at, count = np.unique(rows[:, 4], return_index=True, return_inverse=True, return_counts=True)
+            known = count[at] > 1
+            stand_in = rows[first[count > 1]]
+            rows[known, 4] ^= rows[known, 1] * 0x5851F42D4C957F2D
+            rows = np.concatenate([rows, stand_in])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows[:, 0])), pa.array(rows[:, 1] - bounds[rows[:, 0]]), pa.array(rows[:, 4])],
-                ["key", "anchor", "seed"])
+                [batch.column(0).take(pa.array(rows[:, 0])), pa.array(rows[:, 1] - bounds[rows[:, 0]]), pa.array(rows[:, 4]),
+                 pa.array(np.concatenate([known, np.zeros(len(stand_in), bool)]))], ["key", "anchor", "seed", "known"])
 
     return seeds
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose seed the row before or after has too, from rows sorted by seed."""
+    """Known rows, and those whose seed the row before or after has too, from rows sorted by seed."""
     held, held_repeats = None, False
     for batch in batches:
         if not batch.num_rows:
@@ -100,9 +108,9 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks()
         seed = rows.column("seed").to_numpy()
         same = seed[1:] == seed[:-1]
-        repeats = np.concatenate([[held_repeats], same]) | np.concatenate([same, [False]])
-        held, held_repeats = rows.slice(len(seed) - 1).to_batches()[0], bool(len(same) and same[-1]) or (
-            len(seed) == 1 and held_repeats)
+        repeats = np.concatenate([[held_repeats], same]) | np.concatenate([same, [False]]) | (
+            rows.column("known").to_numpy())
+        held, held_repeats = rows.slice(len(seed) - 1).to_batches()[0], bool(repeats[-1])
         yield from rows.slice(0, len(seed) - 1).filter(pa.array(repeats[:-1])).select(["key", "anchor"]).to_batches()
     if held_repeats:
         yield held.select(["key", "anchor"])
@@ -319,7 +327,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     if not SEED_BYTES <= length <= 4096:
         raise ValueError(f"length must be from {SEED_BYTES} to 4096")
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key"), F.col("text").cast("binary").alias("text"))
-    seeds = (keyed.select("key", "text").mapInArrow(_seeds(length), "key long, anchor long, seed long")
+    seeds = (keyed.select("key", "text").mapInArrow(_seeds(length), "key long, anchor long, seed long, known boolean")
              .repartition("seed").sortWithinPartitions("seed").mapInArrow(_repeated, "key long, anchor long"))
     suspects = materialise(seeds.groupBy("key").agg(F.collect_set("anchor").alias("anchors")), "suspect_anchors")
     buckets = (suspects.agg(F.sum(F.size("anchors"))).first()[0] or 0) // MERGED + 1
