@@ -30,6 +30,15 @@ EXTENDED_ISO = (
 )
 
 
+# The years 1 to 9999 in epoch milliseconds, the range of dates every reader can hold.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def epoch_instant(ms: Column) -> Column:
+    """UTC instant of epoch milliseconds; NULL outside the years 1 to 9999."""
+    return F.when(ms.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(ms))
+
+
 def iso_instant(t: Column) -> Column:
     """UTC instant of extended ISO text; NULL when the text isn't one or isn't a real time."""
     return F.when(t.rlike(EXTENDED_ISO), F.try_to_timestamp(t))
@@ -59,7 +68,7 @@ def add_time(df: DataFrame, src: str, prefix: str) -> DataFrame:
     iso_text = F.when(F.col(k) == "STRING", F.col(t)).when(is_obj_date & (F.col(dk) == "STRING"), F.col(ds))
     df = df.select("*", iso_text.alias(iso))
     iso_ts = iso_instant(F.col(iso))
-    numeric = is_obj_date & F.col(dk).isin("NUMBER", "BOOLEAN") & F.col(ms).isNotNull()
+    numeric = is_obj_date & F.col(dk).isin("NUMBER", "BOOLEAN") & F.col(ms).between(FIRST_MILLIS, LAST_MILLIS)
     state = (
         F.when(F.col(k).isNull() | (F.col(k) == "NULL"), F.lit("null"))
         .when(is_obj_date & (F.col(dk) == "NULL"), F.lit("null"))
@@ -69,7 +78,7 @@ def add_time(df: DataFrame, src: str, prefix: str) -> DataFrame:
     )
     df = df.select("*", state.alias(f"{prefix}_state"))
     ok = F.col(f"{prefix}_state") == "ok"
-    millis_ts = F.timestamp_millis(F.col(ms))
+    millis_ts = epoch_instant(F.col(ms))
     instant = F.when(ok, F.when(F.col(iso).isNotNull(), iso_ts).otherwise(millis_ts))
     day = F.when(ok, F.when(F.col(iso).isNotNull(), F.try_to_date(F.substring(F.col(iso), 1, 10)))
                  .otherwise(F.to_date(millis_ts)))

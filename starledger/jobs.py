@@ -92,7 +92,7 @@ def running_order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def overpayment_guard(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = build(spark, sf_dir).pipeline.judged_payments(with_customers=False)
     return judged.select("topic", "partition", "offset", "payment_id", "order_id",
-                         "known_order_total_cents", "exceeds")
+                         F.col("known_order_total_cents").try_cast("bigint").alias("known_order_total_cents"), "exceeds")
 
 
 def reference_guard(spark: SparkSession, sf_dir: str, mode: str = "deferred") -> DataFrame:
@@ -368,8 +368,11 @@ def audit_ticket_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def audit_event_contracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     from starledger.operators.audit import audit_event_contracts as audit
+    from starledger.sources.change_log import distinct_messages
 
-    return audit(build(spark, sf_dir).pipeline.messages, _contracts(spark, sf_dir))
+    session.prepare(spark)
+    log = read_change_log(spark, table_path(sf_dir, "change_log"))
+    return audit(distinct_messages(log), _contracts(spark, sf_dir))
 
 
 def audit_contract_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ configuration table and is broadcast only after its size is checked.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -269,44 +271,35 @@ def audit_contract_coverage(messages: DataFrame, contracts: DataFrame) -> DataFr
 
 
 def audit_target_contracts(star: dict[str, DataFrame], contracts: DataFrame) -> DataFrame:
-    """Each built serving table against its target contract (columns present, keys non-null and unique).
+    """Each target contract against the serving table it names: columns present, keys non-null and unique.
 
-    The target contracts are a small configuration table; they are read on the
-    driver to decide which columns to check, and every count runs on Spark.
+    Every contract gives one row. Keys are counted once for each distinct key that
+    contracts give a built table; without target contracts the result is empty.
     """
     spark = contracts.sparkSession
-    targets = contracts.filter(F.col("contract_kind") == "target") \
-        .select("data_collection", "key_fields", "required_fields").limit(MAX_BROADCAST_CONTRACTS).collect()
-    rows = []
-    for t in targets:
-        table = t["data_collection"]
-        wanted = list(dict.fromkeys(list(t["required_fields"] or []) + list(t["key_fields"] or [])))
-        keys = list(t["key_fields"] or [])
-        df = star.get(table)
-        if df is None:
-            part = spark.createDataFrame([(table, wanted, 0, 0)],
-                                         "table_name string, missing_columns array<string>, "
-                                         "null_key_rows bigint, duplicate_key_rows bigint")
-        else:
-            missing = [c for c in wanted if c not in df.columns]
-            present = [k for k in keys if k in df.columns]
-            if present:
-                null_cond = None
-                for k in present:
-                    null_cond = F.col(k).isNull() if null_cond is None else null_cond | F.col(k).isNull()
-                nulls = df.agg(F.count_if(null_cond).alias("null_key_rows"))
-                dups = df.groupBy(*present).count().agg(
-                    F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("duplicate_key_rows"))
-            else:
-                nulls = spark.range(1).select(F.lit(0).alias("null_key_rows"))
-                dups = spark.range(1).select(F.lit(0).alias("duplicate_key_rows"))
-            part = nulls.crossJoin(dups).select(
-                F.lit(table).alias("table_name"), F.array(*[F.lit(c) for c in missing]).cast("array<string>")
-                .alias("missing_columns"),
-                F.col("null_key_rows").cast("bigint"), F.col("duplicate_key_rows").cast("bigint"))
-        rows.append(part)
-    out = rows[0]
-    for p in rows[1:]:
-        out = out.unionByName(p)
+
+    def listed(name: str) -> Column:
+        return F.coalesce(F.col(name), F.array().cast("array<string>"))
+
+    targets = contracts.filter(F.col("contract_kind") == "target").select(
+        F.col("data_collection").alias("table_name"), listed("required_fields").alias("fields"),
+        listed("key_fields").alias("keys"))
+    built = spark.createDataFrame([(t, df.columns) for t, df in star.items()], "built string, columns array<string>")
+    found = targets.join(built, F.col("table_name") == F.col("built"), "left") \
+        .withColumn("columns", listed("columns")).withColumn("present", F.array_intersect("keys", "columns"))
+    counts = spark.createDataFrame([], "built string, present array<string>, null_key_rows bigint, duplicate_key_rows bigint")
+    checked = found.filter(F.col("built").isNotNull() & (F.size("present") > 0)).select("built", "present").distinct()
+    for table, keys in checked.collect():
+        per_key = star[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        any_null = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+        counts = counts.unionByName(per_key.agg(
+            F.sum(F.when(any_null, F.col("n"))).alias("null_key_rows"),
+            F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("duplicate_key_rows"),
+        ).select(F.lit(table).alias("built"), F.array(*map(F.lit, keys)).alias("present"), "null_key_rows",
+                 "duplicate_key_rows"))
+    out = found.join(counts, ["built", "present"], "left").select(
+        "table_name", F.array_except(F.concat("fields", "keys"), F.col("columns")).alias("missing_columns"),
+        F.coalesce("null_key_rows", F.lit(0)).cast("bigint").alias("null_key_rows"),
+        F.coalesce("duplicate_key_rows", F.lit(0)).cast("bigint").alias("duplicate_key_rows"))
     fail = (F.size("missing_columns") > 0) | (F.col("null_key_rows") > 0) | (F.col("duplicate_key_rows") > 0)
     return out.withColumn("status", F.when(fail, "fail").otherwise("pass"))

@@ -13,7 +13,8 @@ Outcome of decoding a message, checked in this order:
 5. ``before`` or ``after`` sent as text that isn't JSON: ``error`` (checked even
    for the image that isn't used);
 6. the row image (``before`` for deletes, else ``after``) is null: ``skipped``;
-7. otherwise ``ok``.
+7. an event time outside the years 1 to 9999: ``error``;
+8. otherwise ``ok``.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starledger import spec
 from starledger.functions import json as J
+from starledger.functions.times import epoch_instant
 
 # Parts of the log position, in the order they are rendered, with their source keys.
 POSITION_PARTS = (("lsn", "lsn"), ("scn", "scn"), ("file", "file"), ("pos", "pos"),
@@ -55,7 +57,8 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
 
     Added columns: ``status`` (ok, skipped, error), ``error`` (text for errors),
     ``source_table``, ``database``, ``op``, ``source_position``, ``event_ts``,
-    ``image`` (variant), ``target_table``, ``capture_ms`` and ``source_ms``.
+    ``image`` (variant), ``target_table``, ``capture_ms``, ``source_ms`` and
+    ``numeric_times`` (both were sent as numbers).
     Decoded fields are kept for every status so that later stages can explain
     themselves; :func:`decode_changes` nulls them for non-ok rows.
     """
@@ -72,16 +75,21 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
     env = F.col("_env")
     df = df.select("*", J.is_object(env).alias("_env_ok"), J.get(env, "source").alias("_source_v"),
                    J.get(env, "op").alias("_op_v"), J.get(env, "before").alias("_before_v"),
-                   J.get(env, "after").alias("_after_v"), J.as_type(J.get(env, "ts_ms"), "bigint").alias("capture_ms"))
+                   J.get(env, "after").alias("_after_v"), J.get(env, "ts_ms").alias("_capture_v"))
     df = df.select("*", F.when(J.is_object(F.col("_source_v")), F.col("_source_v")).alias("_source"))
     source_obj = F.col("_source")
     df = df.select("*", J.get(source_obj, "txId").alias("_tx_v"), J.get(source_obj, "tx_id").alias("_tx_id_v"),
                    J.get(source_obj, "db").alias("_db_v"), J.get(source_obj, "database").alias("_database_v"),
                    J.get_as(source_obj, "table", "string").alias("_table_s"),
                    J.get_as(source_obj, "collection", "string").alias("_collection_s"),
-                   J.as_type(J.get(source_obj, "ts_ms"), "bigint").alias("source_ms"),
+                   J.get(source_obj, "ts_ms").alias("_source_ms_v"),
                    *[J.get_as(source_obj, key, "string").alias(f"_pos_{name}") for name, key in POSITION_PARTS])
 
+    df = df.select("*", J.as_type(F.col("_capture_v"), "bigint").alias("capture_ms"),
+                   J.as_type(F.col("_source_ms_v"), "bigint").alias("source_ms"),
+                   F.coalesce((J.kind(F.col("_capture_v")) == "NUMBER") & (J.kind(F.col("_source_ms_v")) == "NUMBER"),
+                              F.lit(False)).alias("numeric_times"))
+
     def nonempty(c: str) -> Column:
         return F.when(F.col(c) != "", F.col(c))
 
@@ -106,7 +114,7 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
     )
     event_ms = F.coalesce(F.when(F.col("capture_ms") != 0, F.col("capture_ms")), F.col("source_ms"))
     image = F.when(F.col("op") == "d", F.col("_before")).otherwise(F.col("_after"))
-    df = df.withColumn("event_ts", F.coalesce(F.timestamp_millis(event_ms), F.col("timestamp"))) \
+    df = df.withColumn("event_ts", F.coalesce(epoch_instant(event_ms), F.col("timestamp"))) \
            .withColumn("image", F.when(~F.coalesce(F.is_variant_null(image), F.lit(True)), image))
 
     error = (
@@ -114,7 +122,7 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
         .when(~F.col("_root_ok"), F.lit("value is not a UTF-8 JSON object"))
         .when(F.col("_payload_null"), F.lit(None))
         .when(~F.col("_env_ok"), F.lit("envelope payload is not a JSON object"))
-        .when(F.col("source_table").isNull(), F.lit("change event is missing source table or collection"))
+        .when(F.col("source_table").isNull(), F.lit("the source block names neither a table nor a collection"))
         .when(F.col("_before_bad"), F.lit("before image is text that is not valid JSON"))
         .when(F.col("_after_bad"), F.lit("after image is text that is not valid JSON"))
     )
@@ -126,6 +134,10 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
         .when(F.col("image").isNull(), F.lit("skipped"))
         .otherwise(F.lit("ok"))
     )
+    # A time that no date can hold makes the message an error, but only if it carries a row.
+    unreadable = (status == "ok") & event_ms.isNotNull() & epoch_instant(event_ms).isNull()
+    error = F.when(unreadable, F.lit("event time lies outside the years 1 to 9999")).otherwise(error)
+    status = F.when(unreadable, F.lit("error")).otherwise(status)
     df = df.withColumn("status", status).withColumn("error", error)
     df = df.withColumn("target_table", F.when(F.col("status") == "ok", route(F.col("source_table"), routes)))
     return df.drop(*[c for c in df.columns if c.startswith("_")])

@@ -29,6 +29,8 @@ from starledger import spec
 from starledger.operators.validation import issue
 
 COORDS = ["topic", "partition", "offset"]
+# Sums of cents; many large amounts in one order must not overflow.
+MONEY = "decimal(38,0)"
 
 
 @dataclass
@@ -63,14 +65,14 @@ def _line_deltas(lines: DataFrame, seed: GuardSeed | None = None) -> DataFrame:
     ).filter(~F.col("_seed")).drop("_seed")
     set_rows = versions.select(
         *COORDS, "seq", "order_id", "order_item_id",
-        F.col("gross_amount_cents").alias("delta"),
+        F.col("gross_amount_cents").cast(MONEY).alias("delta"),
         F.lit("set").alias("kind"),
         F.when(F.col("prev_order_id") != F.col("order_id"), F.col("prev_order_id")).alias("left_order_id"),
     )
     leave_rows = versions.filter(F.col("prev_order_id").isNotNull()).select(
         *COORDS, "seq",
         F.col("prev_order_id").alias("order_id"), "order_item_id",
-        (-F.col("prev_amount")).alias("delta"),
+        (-F.col("prev_amount").cast(MONEY)).cast(MONEY).alias("delta"),
         F.lit("leave").alias("kind"),
         F.lit(None).cast("string").alias("left_order_id"),
     )
@@ -91,11 +93,11 @@ def order_running_totals(lines: DataFrame, payments: DataFrame | None = None,
     if seed is not None:
         deltas = deltas.unionByName(seed.orders.select(
             F.lit(None).cast(deltas.schema["seq"].dataType).alias("seq"), "order_id",
-            F.col("order_total_cents").cast("bigint").alias("delta"), F.lit("base").alias("kind")),
+            F.col("order_total_cents").cast(MONEY).alias("delta"), F.lit("base").alias("kind")),
             allowMissingColumns=True)
     if payments is not None:
         deltas = deltas.unionByName(
-            payments.withColumn("delta", F.lit(None).cast("bigint")).withColumn("kind", F.lit("payment")),
+            payments.withColumn("delta", F.lit(None).cast(MONEY)).withColumn("kind", F.lit("payment")),
             allowMissingColumns=True,
         )
     w_order = Window.partitionBy("order_id").orderBy(F.col("seq").asc_nulls_first())
@@ -107,7 +109,7 @@ def order_running_totals(lines: DataFrame, payments: DataFrame | None = None,
 def running_order_totals(lines: DataFrame) -> DataFrame:
     """Order total after each accepted order-line event.
 
-    One row per event: ``order_total_cents`` is its order's total right after it;
+    One row per event (a total beyond 64 bits is NULL): ``order_total_cents`` is its order's total right after it;
     ``previous_order_id`` / ``previous_order_total_cents`` name the order the item
     left and that order's new total (NULL when the item did not move).
     """
@@ -120,9 +122,9 @@ def running_order_totals(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("kind") == "leave", F.col("running_total"))).alias("_leave_total"),
     ).select(
         *COORDS, "order_id", "order_item_id",
-        F.col("order_total_cents").cast("bigint").alias("order_total_cents"),
+        F.col("order_total_cents").try_cast("bigint").alias("order_total_cents"),
         "previous_order_id",
-        F.when(F.col("previous_order_id").isNotNull(), F.col("_leave_total")).cast("bigint")
+        F.when(F.col("previous_order_id").isNotNull(), F.col("_leave_total")).try_cast("bigint")
         .alias("previous_order_total_cents"),
     )
 
@@ -143,22 +145,22 @@ def known_customers(customers: DataFrame, lines: DataFrame, seed: GuardSeed | No
 
 
 def judge_payments(payments: DataFrame, lines: DataFrame, customers: DataFrame | None,
-                   rules: spec.BusinessRules, with_customers: bool | None = None,
+                   options: spec.IngestOptions, with_customers: bool | None = None,
                    seed: GuardSeed | None = None) -> DataFrame:
     """Adds guard verdicts to payments (rows that passed validation).
 
     Added columns: ``known_order_total_cents``, ``order_known``, ``exceeds``,
     ``customer_known`` (when computed) and ``guard_issues``.
     """
-    with_customers = (rules.reference_mode == "strict") if with_customers is None else with_customers
+    with_customers = options.strict_references if with_customers is None else with_customers
     judged = order_running_totals(lines, payments, seed).filter(F.col("kind") == "payment")
-    prior_total = F.col("running_total").cast("bigint")
+    prior_total = F.col("running_total").cast(MONEY)
     known = F.col("lines_before") > 0
     judged = judged.withColumn("order_known", known) \
                    .withColumn("known_order_total_cents", F.when(known, prior_total)) \
                    .withColumn("exceeds", F.coalesce(
                        (F.col("payment_status") == "captured") & known &
-                       (F.col("amount_cents") > F.col("known_order_total_cents") + F.lit(rules.overpay_tolerance_cents)),
+                       (F.col("amount_cents") > F.col("known_order_total_cents") + F.lit(options.overpayment_margin_cents)),
                        F.lit(False)))
     judged = judged.drop("delta", "kind", "running_total", "lines_before", "order_item_id", "left_order_id")
     for c in ("gross_amount_cents", "order_total_cents"):
@@ -171,13 +173,13 @@ def judge_payments(payments: DataFrame, lines: DataFrame, customers: DataFrame |
                        .withColumn("customer_known", known_c).drop("first_seq", "seeded")
     table = spec.FACT_PAYMENT
     checks: list[tuple[Column, Column]] = []
-    if rules.reference_mode == "strict":
+    if options.strict_references:
         checks.append((~F.col("order_known"),
-                       issue("unknown_order_reference", table, "order_id", "order is unknown")))
+                       issue("unknown_order_reference", table, "order_id", "no earlier order line names this order")))
         checks.append((~F.col("customer_known"),
-                       issue("unknown_customer_reference", table, "customer_id", "customer is unknown")))
+                       issue("unknown_customer_reference", table, "customer_id", "no earlier event names this customer")))
     checks.append((F.col("exceeds"),
                    issue("payment_amount_exceeds_order_total", table, "amount_cents",
-                         "captured payment exceeds the known order total plus tolerance")))
+                         "more than the order was known to cost on arrival")))
     return judged.withColumn("guard_issues",
                              F.array_compact(F.array(*[F.when(c, i) for c, i in checks])))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starledger.functions import json as J
 from starledger.operators.decode import document
 from starledger.operators.upsert import latest_by_key
+from starledger.functions.times import epoch_instant
 
 LEGACY_PRODUCT_TOPICS = (
     "legacy.hospital.public.his_drugs",
@@ -62,7 +63,7 @@ def flatten_changes(messages: DataFrame, topic: str, fields: Sequence[tuple[str,
     df = envelopes(messages.filter(F.col("topic") == topic))
     after = F.col("after_doc")
     cols = [J.get_as(after, name, typ).alias(name) for name, typ in fields]
-    return df.select(*cols, F.timestamp_millis("_ts_ms").alias("ts_ms"), "op")
+    return df.select(*cols, epoch_instant(F.col("_ts_ms")).alias("ts_ms"), "op")
 
 
 def legacy_product_history(messages: DataFrame, topics: Sequence[str] = LEGACY_PRODUCT_TOPICS) -> DataFrame:
@@ -79,7 +80,7 @@ def legacy_product_changes(messages: DataFrame) -> DataFrame:
     key_doc = F.when(after.isNotNull(), after).otherwise(F.col("before_doc"))
     return df.select(
         J.text(J.get(key_doc, "product_id")).alias("product_id"),
-        F.timestamp_millis("_ts_ms").alias("ts_ms"),
+        epoch_instant(F.col("_ts_ms")).alias("ts_ms"),
         *[J.text(J.get(after, c)).alias(c) for c in ("description", "dci_code", "dci_description")],
         "op",
         F.struct(F.col("timestamp").alias("ts"), "topic", "partition", "offset").alias("seq"),
@@ -106,7 +107,7 @@ def legacy_user_enrichment(messages: DataFrame, regions: DataFrame) -> DataFrame
         recode_values(F.when(J.kind(J.get(after, "genre")) == "STRING", J.text(J.get(after, "genre"))),
                       GENRE_NAMES, "Unknown").alias("genre"),
         J.get_as(after, "region_id", "int").alias("region_id"),
-        F.timestamp_millis("_ts_ms").alias("ts_ms"),
+        epoch_instant(F.col("_ts_ms")).alias("ts_ms"),
         "op",
     )
     lookup = regions.select("region_id", F.col("region_name").alias("region"))

@@ -161,7 +161,7 @@ def map_table(events: DataFrame, table: str, keep: list[str]) -> DataFrame:
 
     out = [F.col(c) for c in keep] + [F.col("map_error")]
     ok = F.col("map_error").isNull()
-    for name, typ in spec.COLUMNS[table]:
+    for name, typ in ((f.name, f.type) for f in spec.FIELDS[table]):
         if name in keep:
             continue
         if name == "fact_id":

@@ -28,51 +28,45 @@ def issue(code: str, table: str | Column, field: str, message: str | Column) ->
     )
 
 
-def _blank(table: str, name: str) -> Column:
-    typ = dict(spec.COLUMNS[table]).get(name, "string")
-    c = F.col(name)
-    return is_blank(c) if typ == "string" else c.isNull()
+def _blank(field: spec.Field) -> Column:
+    return is_blank(F.col(field.name)) if field.type == "string" else F.col(field.name).isNull()
 
 
-def issue_checks(table: str, rules: spec.BusinessRules,
-                 rule: spec.TableRule | None = None) -> list[tuple[Column, Column]]:
+def issue_checks(table: str, options: spec.IngestOptions) -> list[tuple[Column, Column]]:
     """(condition, issue) pairs for one table, in reporting order."""
-    rule = rule or spec.RULES[table]
-    checks: list[tuple[Column, Column]] = []
-    for name in rule.key + rule.required:
-        checks.append((_blank(table, name),
-                       issue("required_field_missing", table, name, "missing, null or blank")))
-    active = ~F.coalesce(F.col("deleted"), F.lit(False)) if rule.required_when_active else None
-    for name in rule.required_when_active:
-        checks.append((active & _blank(table, name),
-                       issue("required_field_missing", table, name, "missing, null or blank")))
-    for name in rule.positive:
-        checks.append((F.col(name) < 1, issue("non_positive_number", table, name, "must be greater than zero")))
-    for name in rule.non_negative:
-        checks.append((F.col(name) < 0, issue("negative_number", table, name, "must not be negative")))
-    for name, domain in rule.enums:
-        c = F.col(name)
-        checks.append((~is_blank(c) & ~c.isin(list(domain)),
-                       issue("unknown_enum_value", table, name, "must be one of: " + ", ".join(sorted(domain)))))
+    fields = spec.FIELDS[table]
+    origin = [f for f in fields if f.name in spec.LINEAGE]
+    key, always, active = ([f for f in fields if f.filled == when and f not in origin] for when in ("key", "always", "active"))
+    alive = ~F.coalesce(F.col("deleted"), F.lit(False)) if active else F.lit(True)
+
+    def found(condition: Column, code: str, name: str, message: str) -> tuple[Column, Column]:
+        return condition, issue(code, table, name, message)
+
+    checks = [found(_blank(f), "required_field_missing", f.name, "a value is needed here") for f in key + origin + always]
+    checks += [found(alive & _blank(f), "required_field_missing", f.name, "a value is needed here") for f in active]
+    for least, code in ((1, "non_positive_number"), (0, "negative_number")):
+        checks += [found(F.col(f.name) < least, code, f.name, f"smallest value allowed: {least}")
+                   for f in fields if f.least == least]
+    for name, domain in spec.DOMAINS.get(table, {}).items():
+        checks.append(found(~is_blank(F.col(name)) & ~F.col(name).isin(*domain), "unknown_enum_value", name,
+                            f"not one of {', '.join(domain)}"))
     if table == spec.FACT_PAYMENT:
-        checks.append((F.col("amount_cents") > F.lit(rules.max_payment_amount_cents),
-                       issue("payment_amount_exceeds_configured_max", table, "amount_cents",
-                             f"payment amount exceeds the configured maximum of "
-                             f"{rules.max_payment_amount_cents} cents")))
+        checks.append(found(F.col("amount_cents") > options.payment_cap_cents, "payment_amount_exceeds_configured_max",
+                            "amount_cents", f"above the cap of {options.payment_cap_cents} cents per payment"))
     return checks
 
 
-def issues_column(table: str, rules: spec.BusinessRules) -> Column:
-    checks = issue_checks(table, rules)
-    return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), iss) for cond, iss in checks]))
+def issues_column(table: str, options: spec.IngestOptions) -> Column:
+    return F.array_compact(F.array(*[F.when(F.coalesce(found, F.lit(False)), what)
+                                     for found, what in issue_checks(table, options)]))
 
 
-def validate_rows(mapped: DataFrame, table: str, rules: spec.BusinessRules) -> DataFrame:
+def validate_rows(mapped: DataFrame, table: str, options: spec.IngestOptions) -> DataFrame:
     """Adds ``issues`` to mapped rows of ``table``; empty for rows that failed mapping."""
     empty = F.array().cast(f"array<{ISSUE_TYPE}>")
     return mapped.withColumn(
         "issues",
-        F.when(F.col("map_error").isNull(), issues_column(table, rules)).otherwise(empty),
+        F.when(F.col("map_error").isNull(), issues_column(table, options)).otherwise(empty),
     )
 
 

@@ -11,6 +11,7 @@ primary keys of the serving tables. Decoding, mapping and validation are narrow.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from starledger.operators import mapping as M
 from starledger.operators import outcomes as O
 from starledger.operators import validation as V
 from starledger.operators.upsert import latest_by_key
-from starledger.sources.change_log import distinct_messages, select_topics
-from starledger.sources.star import StarStore, path_exists
+from starledger.sources.change_log import COORDINATES, distinct_messages, select_topics
+from starledger.sources.star import StarStore, list_batches, path_exists
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "seq", "timestamp", "key", "value",
                    "op", "source_position", "event_ts", "target_table"]
@@ -54,7 +55,6 @@ class CdcPipeline:
                  seed: G.GuardSeed | None = None) -> None:
         self.options = options or spec.IngestOptions()
         self.seed = seed
-        self.rules = self.options.rules
         if messages is None:
             messages = distinct_messages(select_topics(log, topic_prefix=self.options.topic_prefix))
         self.messages = messages
@@ -109,7 +109,7 @@ class CdcPipeline:
         staged = self._read_staged(path)
         if staged is not None:
             return staged
-        parts = [V.validate_rows(M.map_table(self.events, t, MESSAGE_COLUMNS), t, self.rules)
+        parts = [V.validate_rows(M.map_table(self.events, t, MESSAGE_COLUMNS), t, self.options)
                  for t in spec.STAR_TABLES]
         wide = parts[0]
         for p in parts[1:]:
@@ -141,7 +141,7 @@ class CdcPipeline:
 
     def judged_payments(self, with_customers: bool | None = None) -> DataFrame:
         return G.judge_payments(self._clean(spec.FACT_PAYMENT), self.accepted_lines,
-                                self.accepted_customers, self.rules, with_customers, self.seed)
+                                self.accepted_customers, self.options, with_customers, self.seed)
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -212,7 +212,7 @@ class CdcPipeline:
 
     def star(self, table: str, with_seq: bool = False) -> DataFrame:
         """The serving table: one row per primary key, the latest arrival winning."""
-        key = list(spec.RULES[table].key)
+        key = spec.key_columns(table)
         resolved = latest_by_key(self.written(table), key, "seq")
         cols = spec.column_names(table) + (["seq"] if with_seq else [])
         return resolved.select(*cols)
@@ -255,36 +255,45 @@ class IngestResult:
         return {t: self.star(t) for t in spec.STAR_TABLES}
 
     def outcomes(self, batch_id: int | None = None) -> DataFrame:
-        """Stored outcomes: coordinates, seq, timestamp, result, stage, target_table, issues, issue_codes.
+        """Outcomes: coordinates, seq, timestamp, result, stage, target_table, issues, issue_codes.
 
-        Batches never share a message: a batch run or micro-batch drops messages
-        an earlier batch already accounted for, so the stored rows are read as they are.
+        A message that a rerun or a replay processed again has one current outcome,
+        that of its highest batch. With ``batch_id`` the outcomes are those of that run.
         """
-        df = self.spark.read.schema(OUTCOME_DDL).parquet(self.outcomes_path)
-        if batch_id is not None:
-            return df.filter(F.col("batch_id") == batch_id)
-        return df
+        return self._current(self.spark.read.schema(OUTCOME_DDL).parquet(self.outcomes_path), batch_id)
 
-    def dead_letters(self) -> DataFrame:
-        return self.spark.read.schema(DEAD_LETTER_DDL).parquet(f"{self.dead_letters_path}/records")
+    def dead_letters(self, batch_id: int | None = None) -> DataFrame:
+        """Dead-letter records of messages whose current outcome is one, or of one run."""
+        return self._current(self.spark.read.schema(DEAD_LETTER_DDL).parquet(f"{self.dead_letters_path}/records"), batch_id)
+
+    def _current(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
+        if batch_id is not None:
+            return rows.filter(F.col("batch_id") == batch_id)
+        if len(list_batches(self.spark, self.outcomes_path)) < 2:
+            return rows
+        latest = self.spark.read.schema(OUTCOME_DDL).parquet(self.outcomes_path).groupBy(*COORDINATES).agg(
+            F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, [*COORDINATES, "batch_id"], "left_semi")
 
 
 def run_batch_ingest(log: DataFrame | None, out_root: str, options: spec.IngestOptions | None = None,
                      batch_id: int | None = None, messages: DataFrame | None = None,
-                     base: IngestResult | None = None) -> IngestResult:
+                     base: IngestResult | None = None, work_dir: str | None = None) -> IngestResult:
     """Runs the whole batch pipeline and writes its tables under ``out_root``.
 
     Writes the seven serving tables (one new batch), the outcome table (one row
     per distinct message), the dead-letter records (Parquet) and their published
-    JSON documents. Rerunning with the same batch id rewrites the same batch, so
-    the tables come out unchanged.
+    JSON documents. Running again on the same input, with the same batch id or a
+    new one, leaves the current tables and outcomes as they were. Work tables go to a
+    new folder for each run; pass ``work_dir`` to go on with those of an unfinished one.
     """
     spark = (log if log is not None else messages).sparkSession
     out_root = out_root.rstrip("/")
     result = IngestResult(spark, out_root, base=base)
     if batch_id is None:
         batch_id = result.store.next_batch_id()
-    pipeline = CdcPipeline(log, options, work_dir=f"{out_root}/_work/batch_id={batch_id}", messages=messages)
+    pipeline = CdcPipeline(log, options, work_dir=work_dir or f"{out_root}/_work/{uuid.uuid4().hex}",
+                           messages=messages)
     result.pipeline = pipeline
     for table in spec.STAR_TABLES:
         result.store.write_batch(table, pipeline.star(table, with_seq=True), batch_id)
@@ -322,6 +331,6 @@ def write_outcomes(pipeline: CdcPipeline, result: IngestResult, batch_id: int) -
     records = pipeline.dead_letters().withColumn("batch_id", F.lit(batch_id))
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{result.dead_letters_path}/records"))
-    published = O.dead_letter_json(result.dead_letters().filter(F.col("batch_id") == batch_id).drop("batch_id"),
+    published = O.dead_letter_json(result.dead_letters(batch_id).drop("batch_id"),
                                    pipeline.options.include_payloads)
     published.select("value").write.mode("overwrite").text(f"{result.dead_letters_path}/published/batch_id={batch_id}")

@@ -159,11 +159,13 @@ def date_dimension(star: dict[str, DataFrame]) -> DataFrame:
 def supplier_dimension(events: DataFrame, topic: str = spec.CDC_TOPIC_PREFIX + "oracle.ERP_APP.SUPPLIERS") -> DataFrame:
     """Current supplier name and country; field names matched case-insensitively."""
     ev = events.filter((F.col("status") == "ok") & (F.col("topic") == topic))
-    lowered = F.transform_keys(J.as_type(F.col("image"), "map<string,variant>"), lambda k, v: F.lower(k))
-    ev = ev.select("seq", "op", lowered.alias("m"))
+    ev = ev.select("seq", "op", F.map_entries(J.as_type(F.col("image"), "map<string,variant>")).alias("entries"))
 
     def field(name: str) -> Column:
-        return J.text(F.element_at(F.col("m"), F.lit(name)))
+        # An image may spell a field in several ways; the lower-case spelling sorts last and wins.
+        spelled = F.transform(F.filter("entries", lambda e: F.lower(e["key"]) == name),
+                              lambda e: F.struct(e["key"], J.text(e["value"]).alias("value")))
+        return F.array_max(spelled)["value"]
 
     rows = ev.select("seq", field("supplier_id").alias("supplier_id"), field("supplier_name").alias("supplier_name"),
                      field("country").alias("country"), (F.col("op") == "d").alias("deleted")) \

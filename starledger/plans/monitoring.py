@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.times import epoch_instant
+
 
 def processing_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("topic").agg(
@@ -128,11 +130,11 @@ def write_latency(samples: DataFrame, window: str = "5 minutes") -> DataFrame:
 
 def source_lag(events: DataFrame, window: str = "5 minutes", limit_ms: int = 60_000) -> DataFrame:
     """Worst capture lag (capture time minus source commit time) per connector and window."""
-    ev = events.filter((F.col("status") == "ok") & F.col("capture_ms").isNotNull() & (F.col("capture_ms") != 0)
-                       & F.col("source_ms").isNotNull())
+    ev = events.filter((F.col("status") == "ok") & F.col("numeric_times") & (F.col("capture_ms") != 0)
+                       & epoch_instant(F.col("source_ms")).isNotNull())
     ev = ev.select(F.split("topic", r"\.")[3].alias("connector"),
                    (F.col("capture_ms") - F.col("source_ms")).alias("lag_ms"),
-                   F.window(F.timestamp_millis("source_ms"), window).alias("w"))
+                   F.window(epoch_instant(F.col("source_ms")), window).alias("w"))
     return ev.groupBy("connector", "w").agg(F.max("lag_ms").alias("max_lag_ms"),
                                             F.count(F.lit(1)).alias("messages")) \
              .select("connector", F.col("w.start").alias("window_start"), "max_lag_ms", "messages",

@@ -37,12 +37,11 @@ NULL_DIMENSIONS = {
 }
 
 UNKNOWN_ENUMS = {
-    "unknown_order_enums": (spec.FACT_ORDER_LINE, (("order_status", spec.ORDER_STATUSES), ("channel", spec.ORDER_CHANNELS))),
-    "unknown_payment_enums": (spec.FACT_PAYMENT, (("payment_status", spec.PAYMENT_STATUSES),
-                                                  ("payment_method", spec.PAYMENT_METHODS))),
-    "unknown_refund_enums": (spec.FACT_REFUND, (("refund_reason", spec.REFUND_REASONS),)),
-    "unknown_support_enums": (spec.FACT_SUPPORT, (("priority", spec.SUPPORT_PRIORITIES), ("status", spec.SUPPORT_STATUSES))),
-    "unknown_inventory_enums": (spec.FACT_INVENTORY, (("movement_type", spec.MOVEMENT_TYPES),)),
+    "unknown_order_enums": spec.FACT_ORDER_LINE,
+    "unknown_payment_enums": spec.FACT_PAYMENT,
+    "unknown_refund_enums": spec.FACT_REFUND,
+    "unknown_support_enums": spec.FACT_SUPPORT,
+    "unknown_inventory_enums": spec.FACT_INVENTORY,
 }
 
 FINDING_COLUMNS = (["negative_payment_facts", "negative_refund_facts"] + list(NULL_DIMENSIONS)
@@ -59,9 +58,9 @@ def quality_findings(star: dict[str, DataFrame]) -> DataFrame:
         for c in cols:
             cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
         per_table[table].append(F.count_if(cond).alias(name))
-    for name, (table, enums) in UNKNOWN_ENUMS.items():
+    for name, table in UNKNOWN_ENUMS.items():
         cond = None
-        for c, domain in enums:
+        for c, domain in spec.DOMAINS[table].items():
             bad = F.col(c).isNull() | ~F.col(c).isin(list(domain))
             cond = bad if cond is None else cond | bad
         per_table[table].append(F.count_if(cond).alias(name))

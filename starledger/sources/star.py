@@ -136,7 +136,7 @@ class StarStore:
         raw = self.raw(table)
         if len(self.batches(table)) > 1:
             raw = latest_by_key(raw.select(*spec.column_names(table), "seq", "batch_id"),
-                                list(spec.RULES[table].key), ["batch_id", "seq"])
+                                spec.key_columns(table), ["batch_id", "seq"])
         return raw.select(*cols)
 
     def next_batch_id(self) -> int:
@@ -152,8 +152,8 @@ def read_star_current(store: StarStore, table: str) -> DataFrame:
     ``primary_key`` holds the key values as text in key order; ``row_json`` all
     columns of the winning row.
     """
-    key = list(spec.RULES[table].key)
+    key = spec.key_columns(table)
     df = store.read(table)
     return df.select(F.lit(table).alias("table_name"),
                      F.array(*[F.col(k).cast("string") for k in key]).alias("primary_key"),
-                     F.to_json(F.struct(*[F.col(c) for c in spec.column_names(table)])).alias("row_json"))
+                     F.to_json(F.struct(*spec.column_names(table)), {"ignoreNullFields": "false"}).alias("row_json"))

@@ -20,6 +20,8 @@ event lands in its own business day like any other.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,11 @@ from starledger.operators import guardrails as G
 from starledger.operators.upsert import latest_by_key
 from starledger.plans.ingest import OUTCOME_DDL, CdcPipeline, IngestResult, write_outcomes
 from starledger.sources.change_log import COORDINATES, distinct_messages, read_change_log, select_topics
-from starledger.sources.star import path_exists
+from starledger.sources.star import _hadoop_fs, path_exists
 
 STATE_TABLES = {
     "items": "order_item_id string, order_id string, gross_amount_cents bigint, batch_id int",
-    "orders": "order_id string, order_total_cents bigint, batch_id int",
+    "orders": "order_id string, order_total_cents decimal(38,0), batch_id int",
     "customers": "customer_id string, batch_id int",
 }
 
@@ -64,19 +66,23 @@ class StreamingIngest:
             return messages
         done = spark.read.schema(OUTCOME_DDL).parquet(path).filter(F.col("batch_id") < batch_id) \
                     .select(*COORDINATES)
+        # Offsets grow with time, so their range lets the scan skip most earlier files.
+        first, last = messages.agg(F.min("offset"), F.max("offset")).first()
+        if first is not None:
+            done = done.filter(F.col("offset").between(first, last))
         return messages.join(done, COORDINATES, "left_anti")
 
     def seed(self, spark: SparkSession, pipeline: CdcPipeline, batch_id: int) -> G.GuardSeed:
         lines = pipeline.accepted_lines
         pays = pipeline.validated[spec.FACT_PAYMENT]
-        items = latest_by_key(self._state(spark, "items", batch_id), ["order_item_id"], "batch_id") \
-            .join(lines.select("order_item_id").distinct(), "order_item_id", "left_semi")
+        items = latest_by_key(self._state(spark, "items", batch_id).join(
+            lines.select("order_item_id"), "order_item_id", "left_semi"), ["order_item_id"], "batch_id")
         touched = lines.select("order_id").unionByName(items.select("order_id")) \
                        .unionByName(pays.select("order_id")).distinct()
-        orders = latest_by_key(self._state(spark, "orders", batch_id), ["order_id"], "batch_id") \
-            .join(touched, "order_id", "left_semi")
-        customers = self._state(spark, "customers", batch_id).select("customer_id").distinct() \
-            .join(pays.select("customer_id").distinct(), "customer_id", "left_semi")
+        orders = latest_by_key(self._state(spark, "orders", batch_id).join(touched, "order_id", "left_semi"),
+                               ["order_id"], "batch_id")
+        customers = self._state(spark, "customers", batch_id).select("customer_id").join(
+            pays.select("customer_id"), "customer_id", "left_semi").distinct()
         return G.GuardSeed(items.drop("batch_id"), orders.drop("batch_id"), customers)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +90,7 @@ class StreamingIngest:
         session.prepare(spark)
         messages = distinct_messages(select_topics(batch, topic_prefix=self.options.topic_prefix))
         messages = self._unseen(spark, messages, batch_id)
-        work = f"{self.out_root}/_work/batch_id={batch_id}"
+        work = f"{self.out_root}/_work/{uuid.uuid4().hex}"
         probe = CdcPipeline(None, self.options, work_dir=work, messages=messages)
         seed = self.seed(spark, probe, batch_id)
         pipeline = CdcPipeline(None, self.options, work_dir=work, messages=messages, seed=seed)
@@ -93,6 +99,9 @@ class StreamingIngest:
             result.store.write_batch(table, pipeline.star(table, with_seq=True), batch_id)
         write_outcomes(pipeline, result, batch_id)
         self._update_state(pipeline, seed, batch_id)
+        # This run made these work tables, and nothing reads them once it is committed.
+        fs, path = _hadoop_fs(spark, work)
+        fs.delete(path, True)
 
     def _update_state(self, pipeline: CdcPipeline, seed: G.GuardSeed, batch_id: int) -> None:
         lines = pipeline.accepted_lines
@@ -101,7 +110,7 @@ class StreamingIngest:
         self._write_state(items, "items", batch_id)
         totals = G.order_running_totals(lines, None, seed).filter(F.col("kind") != "base")
         orders = totals.groupBy("order_id").agg(
-            F.max_by("running_total", "seq").cast("bigint").alias("order_total_cents"))
+            F.max_by("running_total", "seq").cast(G.MONEY).alias("order_total_cents"))
         self._write_state(orders, "orders", batch_id)
         known = G.known_customers(pipeline.accepted_customers, lines).select("customer_id")
         self._write_state(known, "customers", batch_id)

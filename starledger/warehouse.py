@@ -4,13 +4,15 @@ Dashboard, quality and repair jobs read the serving tables a batch ingest wrote,
 not the raw log. :func:`ingested` returns the result of the batch ingest of one
 change-log input, running it the first time and reusing it afterwards. The
 build lives under the session's shared checkpoint folder and is keyed by the
-input's path, size and modification time and by the ingest options, so a
-changed input or other settings get a build of their own.
+input's path, size and modification time, by the ingest options and by the
+library's own code, so a changed input, setting or release gets its own build.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,8 +31,16 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return f"{status.getPath().toString()}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}"
 
 
+@cache
+def _release() -> str:
+    """A digest of the library's source files."""
+    here = Path(__file__).parent
+    files = sorted(p for part in (".", "functions", "operators", "plans", "sources") for p in (here / part).glob("*.py"))
+    return hashlib.sha256(b"".join(p.read_bytes() for p in files)).hexdigest()
+
+
 def build_root(spark: SparkSession, log_path: str, options: spec.IngestOptions) -> str:
-    key = hashlib.sha256(f"{_fingerprint(spark, log_path)}|{options!r}".encode()).hexdigest()[:20]
+    key = hashlib.sha256(f"{_fingerprint(spark, log_path)}|{options!r}|{_release()}".encode()).hexdigest()[:20]
     return f"{session.checkpoint_root(spark)}/starledger/builds/{key}"
 
 
@@ -41,9 +51,9 @@ def ingested(spark: SparkSession, log_path: str, options: spec.IngestOptions | N
     root = build_root(spark, log_path, options)
     log = read_change_log(spark, log_path)
     if path_exists(spark, f"{root}/{_DONE}"):
-        pipeline = CdcPipeline(log, options, work_dir=f"{root}/_work/batch_id=0")
+        pipeline = CdcPipeline(log, options, work_dir=f"{root}/_work")
         return IngestResult(spark, root, pipeline)
-    result = run_batch_ingest(log, root, options, batch_id=0)
+    result = run_batch_ingest(log, root, options, batch_id=0, work_dir=f"{root}/_work")
     fs, p = _hadoop_fs(spark, f"{root}/{_DONE}")
     fs.create(p, True).close()
     return result

@@ -16,7 +16,7 @@ from tests.cdc_builder import LogBuilder, envelope, order_item, payment
 
 
 def _pipeline(spark, log, tmp_root, **rules):
-    options = spec.IngestOptions(rules=spec.BusinessRules(**rules))
+    options = spec.IngestOptions(**rules)
     return CdcPipeline(log.frame(spark), options, work_dir=f"{tmp_root}/work")
 
 
@@ -206,7 +206,7 @@ def _guard_log(amounts, order_total=10_000, tolerance_case=False):
                                                   (10_100, 100, True), (10_101, 100, False)])
 def test_overpayment_guard(spark, tmp_root, amount, tolerance, ok):
     b, keys = _guard_log([amount])
-    out = _outcomes(_pipeline(spark, b, tmp_root, overpay_tolerance_cents=tolerance))
+    out = _outcomes(_pipeline(spark, b, tmp_root, overpayment_margin_cents=tolerance))
     o = out[keys[0]]
     assert (o.result == "written") == ok
     if not ok:
@@ -223,14 +223,14 @@ def test_unknown_order_deferred_and_strict(spark, tmp_root):
     b = LogBuilder()
     k = b.add("payments", envelope("payments", payment("p-1", "nowhere", customer="ghost"), pos=1))
     assert _outcomes(_pipeline(spark, b, f"{tmp_root}/d"))[k].result == "written"
-    o = _outcomes(_pipeline(spark, b, f"{tmp_root}/s", reference_mode="strict"))[k]
+    o = _outcomes(_pipeline(spark, b, f"{tmp_root}/s", strict_references=True))[k]
     assert list(o.issue_codes) == ["unknown_order_reference", "unknown_customer_reference"]
 
 
 def test_payment_cap(spark, tmp_root):
     b = LogBuilder()
     k = b.add("payments", envelope("payments", payment("p-1", "nowhere", amount=10_001), pos=1))
-    o = _outcomes(_pipeline(spark, b, tmp_root, max_payment_amount_cents=10_000))[k]
+    o = _outcomes(_pipeline(spark, b, tmp_root, payment_cap_cents=10_000))[k]
     assert list(o.issue_codes) == ["payment_amount_exceeds_configured_max"]
 
 

@@ -1,4 +1,4 @@
-"""The parallel ingest against a one-message-at-a-time model, over whole test tables."""
+"""The ingest against a plain two-pass model, over whole test tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starledger import jobs, spec
-from tests import sequential_model as model
+from tests import outcome_model as model
 
 
 def _messages(path: str):
@@ -26,7 +26,7 @@ def _spark_outcomes(spark, folder, options=None):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_outcomes_match_sequential_model(spark, data_dir, folder):
+def test_outcomes_match_the_model(spark, data_dir, folder):
     path = f"{data_dir}/{folder}"
     expected = model.outcomes(_messages(f"{path}/change_log.parquet"))
     got = _spark_outcomes(spark, path)
@@ -38,7 +38,7 @@ def test_outcomes_match_sequential_model(spark, data_dir, folder):
 def test_strict_references_match_the_model(spark, data_dir):
     path = f"{data_dir}/sf0.01"
     expected = model.outcomes(_messages(f"{path}/change_log.parquet"), strict=True)
-    options = spec.IngestOptions(rules=spec.BusinessRules(reference_mode="strict"))
+    options = spec.IngestOptions(strict_references=True)
     got = _spark_outcomes(spark, path, options)
     diffs = [(k, got.get(k), expected[k]) for k in expected if got.get(k) != expected[k]]
     assert not diffs, diffs[:10]

@@ -71,7 +71,7 @@ def test_guardrail_state_crosses_micro_batches(spark, tmp_root):
     b.add("order_items", envelope("order_items", order_item("i-1", "B", quantity=1, price=500), op="u", lsn=3))
     k = b.add("payments", envelope("payments", payment("p-1", "A", amount=1, customer="c-9"), pos=1))
     two = b.frame(spark).subtract(one)
-    sink = StreamingIngest(f"{tmp_root}/out", spec.IngestOptions(rules=spec.BusinessRules(reference_mode="strict")))
+    sink = StreamingIngest(f"{tmp_root}/out", spec.IngestOptions(strict_references=True))
     sink.process(one, 0)
     sink.process(two, 1)
     out = {(r.topic, r.partition, r.offset): r for r in sink.result(spark).outcomes().collect()}
