@@ -21,6 +21,7 @@ from starledger.operators import decode as D
 from starledger.operators import guardrails as G
 from starledger.plans import dashboard as Q
 from starledger.plans import quality as C
+from starledger.plans import snapshot as S
 from starledger.plans.ingest import IngestResult, run_batch_ingest
 from starledger.sources.change_log import read_change_log
 from starledger.sources.star import StarStore
@@ -151,23 +152,7 @@ def dashboard_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- Quality --------------------------------------------------------------------------------
 
 def _results(b: IngestResult) -> dict[str, DataFrame]:
-    return results_from(b.stars())
-
-
-def results_from(stars: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five dashboard result sets the quality checks read."""
-    lines, payments = stars[spec.FACT_ORDER_LINE], stars[spec.FACT_PAYMENT]
-    return {
-        "revenue_by_day": Q.revenue_by_day(lines),
-        "payment_health_by_day": Q.payment_health_by_day(payments, stars[spec.FACT_REFUND]),
-        "support_risk_by_day": Q.support_risk_by_day(stars[spec.FACT_SUPPORT]),
-        "order_to_cash": Q.order_to_cash(lines, payments, ordered=False),
-        "quality_findings": C.quality_findings(stars),
-    }
-
-
-def _no_errors(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "result_set string, error string")
+    return S.result_sets(b.stars())
 
 
 def quality_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -175,9 +160,8 @@ def quality_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_queries_ok(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from starledger.plans.snapshot import result_set_errors
-
-    return C.check_queries_ok(result_set_errors(spark, _results(build(spark, sf_dir))))
+    _, errors = S.write_result_sets(spark, _results(build(spark, sf_dir)), session.work_path(spark, "result-sets"))
+    return C.check_queries_ok(S.error_rows(spark, errors))
 
 
 def check_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -214,35 +198,14 @@ def check_freshness(spark: SparkSession, sf_dir: str, as_of: Column | None = Non
                               r["order_to_cash"]], as_of, max_age)
 
 
-def quality_checks(spark: SparkSession, b: IngestResult, as_of: Column, errors: DataFrame | None = None,
-                   dlq_max: int = 0, quarantine_max: int = 0, max_age: int = 86_400) -> list[DataFrame]:
-    """The eight checks, in report order, over one build's results."""
-    return quality_checks_from(spark, b.stars(), b.outcomes(), as_of, errors, dlq_max, quarantine_max, max_age)
-
-
-def quality_checks_from(spark: SparkSession, stars: dict[str, DataFrame], outcomes: DataFrame | None,
-                        as_of: Column, errors: DataFrame | None = None, dlq_max: int = 0,
-                        quarantine_max: int = 0, max_age: int = 86_400) -> list[DataFrame]:
-    r = results_from(stars)
-    findings = r["quality_findings"]
-    return [
-        C.check_queries_ok(_no_errors(spark) if errors is None else errors),
-        C.check_row_counts(r["revenue_by_day"], r["payment_health_by_day"], r["support_risk_by_day"]),
-        C.check_reconciliation(r["revenue_by_day"], r["payment_health_by_day"], r["order_to_cash"]),
-        C.check_payment_amounts(findings),
-        C.check_required_dimensions(findings),
-        C.check_enum_domains(findings),
-        C.check_quarantine(outcomes, spark, dlq_max, quarantine_max),
-        C.check_freshness([r["revenue_by_day"], r["payment_health_by_day"], r["support_risk_by_day"],
-                           r["order_to_cash"]], as_of, max_age),
-    ]
+def _graded(spark: SparkSession, sf_dir: str, as_of: Column, warning_checks: tuple[str, ...]) -> S.GradedState:
+    b = build(spark, sf_dir)
+    return S.grade(spark, b.stars(), b.outcomes(), as_of, warning_checks)
 
 
 def quality_report(spark: SparkSession, sf_dir: str, as_of: Column | None = None,
                    warning_checks: tuple[str, ...] = ()) -> DataFrame:
-    b = build(spark, sf_dir)
-    as_of = log_end(spark, sf_dir) if as_of is None else as_of
-    return C.quality_report(quality_checks(spark, b, as_of), warning_checks)
+    return _graded(spark, sf_dir, log_end(spark, sf_dir) if as_of is None else as_of, warning_checks).report
 
 
 def snapshot_quality_gate(spark: SparkSession, sf_dir: str, as_of: Column | None = None,
@@ -261,20 +224,9 @@ def quality_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_snapshot(spark: SparkSession, sf_dir: str, as_of: Column | None = None,
                        warning_checks: tuple[str, ...] = ()) -> DataFrame:
-    """Builds and writes the dashboard snapshot; returns its published document row."""
-    from starledger.plans.snapshot import result_set_errors, snapshot_document
-
-    b = build(spark, sf_dir)
+    """Builds the dashboard snapshot; returns its published document row."""
     as_of = log_end(spark, sf_dir) if as_of is None else as_of
-    results = _results(b)
-    out_dir = session.work_path(spark, "dashboard-snapshot")
-    errors = result_set_errors(spark, results, out_dir)
-    lines, payments = b.star(spec.FACT_ORDER_LINE), b.star(spec.FACT_PAYMENT)
-    top = Q.top_open_orders(Q.order_to_cash(lines, payments, ordered=False))
-    summary = Q.dashboard_summary(lines, payments, b.star(spec.FACT_REFUND), b.star(spec.FACT_SUPPORT))
-    checks = quality_checks(spark, b, as_of, errors)
-    report = C.quality_report(checks, warning_checks)
-    return snapshot_document(results, top, summary, report, checks, as_of)
+    return _graded(spark, sf_dir, as_of, warning_checks).document(as_of)
 
 
 # --- Repair and backfill ----------------------------------------------------------------------

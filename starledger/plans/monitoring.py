@@ -186,7 +186,7 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
 class AlertRule:
     name: str
     metric: str
-    kind: str  # "gauge", "increase" or "age"
+    kind: str  # "gauge", "increase", "age" or "mean" (of a counter pair <metric>_sum and <metric>_count)
     op: str  # ">" or "=="
     threshold: float
     hold_seconds: int
@@ -202,6 +202,7 @@ ALERT_RULES = (
     AlertRule("data_quality_warning", "data_quality_overall_status", "gauge", "==", 1, 300, ("status", "warn")),
     AlertRule("dead_letter_growth", "transformer_dlq_records_total", "increase", ">", 0, 0),
     AlertRule("validation_reject_growth", "transformer_validation_rejects_total", "increase", ">", 0, 0),
+    AlertRule("write_latency_high", "transformer_write_latency_seconds", "mean", ">", 1, 300),
     AlertRule("consumer_lag_high", "consumergroup_lag", "gauge", ">", 1000, 300,
               group_by="consumergroup", combine="sum"),
     AlertRule("source_lag_high", "debezium_source_lag_milliseconds", "gauge", ">", 60_000, 300,
@@ -215,7 +216,8 @@ def _label(name: str) -> Column:
 
 def _rule_values(samples: DataFrame, rule: AlertRule, window_seconds: int = 300) -> DataFrame:
     """``(alert, series, ts, holds)`` per evaluation instant of one rule."""
-    s = samples.filter(F.col("metric") == rule.metric)
+    metrics = [f"{rule.metric}_sum", f"{rule.metric}_count"] if rule.kind == "mean" else [rule.metric]
+    s = samples.filter(F.col("metric").isin(metrics))
     if rule.label is not None:
         s = s.filter(_label(rule.label[0]) == rule.label[1])
     if rule.kind == "increase":
@@ -223,6 +225,12 @@ def _rule_values(samples: DataFrame, rule: AlertRule, window_seconds: int = 300)
         secs = F.col("sample_ts").cast("long")
         w = Window.partitionBy("series").orderBy(secs).rangeBetween(-window_seconds, 0)
         vals = inc.select("series", "sample_ts", F.sum("increase").over(w).alias("v"))
+    elif rule.kind == "mean":
+        inc = counter_increases(s).withColumn("is_count", F.col("metric").endswith("_count"))
+        inc = inc.withColumn("metric", F.lit(rule.metric)).withColumn("series", _series_key())
+        w = Window.partitionBy("series").orderBy(F.col("sample_ts").cast("long")).rangeBetween(-window_seconds, 0)
+        total, count = (F.sum(F.when(F.col("is_count") == c, F.col("increase"))).over(w) for c in (False, True))
+        vals = inc.select("series", "sample_ts", "is_count", F.try_divide(total, count).alias("v")).filter("is_count")
     elif rule.kind == "age":
         vals = s.select("series", "sample_ts",
                         (F.col("sample_ts").cast("long") - F.col("value")).alias("v"))

@@ -96,16 +96,17 @@ def check_row_counts(revenue: DataFrame, payments: DataFrame, support: DataFrame
                         v.alias("negative_values"))
 
 
-def _cents(amount: Column) -> Column:
-    return F.round(amount * 100).cast("bigint")
+def cents(amount: Column) -> Column:
+    """Exact cents of an amount, wide enough for any sum of them."""
+    return F.round(amount * 100).cast("decimal(38,0)")
 
 
 def check_reconciliation(revenue: DataFrame, payments: DataFrame, cash: DataFrame) -> DataFrame:
     """Net captured payments against ordered revenue, in exact cents."""
-    gross = revenue.agg(F.coalesce(F.sum(_cents(F.col("gross_revenue"))), F.lit(0)).alias("gross"))
+    gross = revenue.agg(F.coalesce(F.sum(cents(F.col("gross_revenue"))), F.lit(0)).alias("gross"))
     pay = payments.agg(
-        F.coalesce(F.sum(F.when(F.col("payment_status") == "captured", _cents(F.col("amount")))), F.lit(0)).alias("captured"),
-        F.abs(F.coalesce(F.sum(F.when(F.col("payment_status") == "refunded", _cents(F.col("amount")))), F.lit(0))).alias("refunds"),
+        F.coalesce(F.sum(F.when(F.col("payment_status") == "captured", cents(F.col("amount")))), F.lit(0)).alias("captured"),
+        F.abs(F.coalesce(F.sum(F.when(F.col("payment_status") == "refunded", cents(F.col("amount")))), F.lit(0))).alias("refunds"),
     )
     neg = cash.agg(F.count_if(F.col("open_amount") < -0.01).cast("bigint").alias("negative_open_orders"))
     one = gross.crossJoin(pay).crossJoin(neg).withColumn("net", F.col("captured") - F.col("refunds"))

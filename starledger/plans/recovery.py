@@ -3,7 +3,7 @@
 The purge scope is literal business-id prefixes (at least six characters, per
 fact table) and exact log positions. Before and after the purge the quality
 report is graded, and the after-state is put through the snapshot gate. A dry
-run writes nothing and reports what a purge would match.
+run writes no table or report and tells what a purge would match.
 """
 
 from __future__ import annotations
@@ -11,36 +11,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger import session, spec
 from starledger.operators import repair as R
 from starledger.plans import quality as C
+from starledger.plans.snapshot import grade
 from starledger.sources.star import StarStore
 
 
-def _overall(spark: SparkSession, stars: dict[str, DataFrame], outcomes: DataFrame, as_of: Column) -> DataFrame:
-    from starledger.jobs import quality_checks_from
-
-    report = C.quality_report(quality_checks_from(spark, stars, outcomes, as_of))
-    return report.agg(F.max("overall_status").alias("overall"))
-
-
-def _gate_passes(spark: SparkSession, stars: dict[str, DataFrame], outcomes: DataFrame, as_of: Column) -> DataFrame:
-    from starledger.jobs import quality_checks_from, results_from
-    from starledger.plans import dashboard as Q
-    from starledger.plans.snapshot import snapshot_document
-
-    results = results_from(stars)
-    lines, payments = stars[spec.FACT_ORDER_LINE], stars[spec.FACT_PAYMENT]
-    top = Q.top_open_orders(Q.order_to_cash(lines, payments, ordered=False))
-    summary = Q.dashboard_summary(lines, payments, stars[spec.FACT_REFUND], stars[spec.FACT_SUPPORT])
-    checks = quality_checks_from(spark, stars, outcomes, as_of)
-    doc = snapshot_document(results, top, summary, C.quality_report(checks), checks, as_of)
-    reasons = C.snapshot_quality_gate(doc, as_of)
-    return reasons.agg((F.count(F.lit(1)) == 0).alias("gate_passed"))
-
-
 def recover(spark: SparkSession, build, prefixes: Mapping[str, str], positions: Sequence[str],
             dry_run: bool, skip_gate: bool, as_of: Column, out_dir: str | None = None) -> DataFrame:
     """Runs a recovery over a build's serving tables and returns its one-row report."""
@@ -65,9 +43,10 @@ def recover(spark: SparkSession, build, prefixes: Mapping[str, str], positions:
     stars_after.update(after_facts)
     matched_after = R.count_matches(after_facts, prefixes, positions).first()["matched"]
 
-    q_before = _overall(spark, stars_before, outcomes, as_of).first()["overall"]
-    q_after = _overall(spark, stars_after, outcomes, as_of).first()["overall"]
-    gate = None if skip_gate else _gate_passes(spark, stars_after, outcomes, as_of).first()["gate_passed"]
+    before_state = grade(spark, stars_before, outcomes, as_of)
+    after_state = before_state if dry_run else grade(spark, stars_after, outcomes, as_of)
+    q_before, q_after = (s.report.first()["overall_status"] for s in (before_state, after_state))
+    gate = None if skip_gate else C.snapshot_quality_gate(after_state.document(as_of), as_of).isEmpty()
     passed = matched_after == 0 and (skip_gate or bool(gate))
     labels = sorted(f"{spec.BUSINESS_IDS[t]}:{p}" for t, p in prefixes.items())
     row = (labels, list(positions), int(matched_before), 0 if dry_run else int(matched_before),

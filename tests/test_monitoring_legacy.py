@@ -162,3 +162,20 @@ def test_flatten_loses_the_key_of_deletes(spark):
     rows = L.flatten_changes(b.frame(spark), "legacy.hospital.public.his_drugs",
                              [("product_id", "string"), ("x", "int")]).orderBy("ts_ms").collect()
     assert [(r.product_id, r.x, r.op) for r in rows] == [("p1", 1, "c"), (None, None, "d")]
+
+
+def test_slow_writes_fire_after_five_minutes(spark):
+    """A hundred writes a minute: half a second each at first, then three seconds each."""
+    t0 = dt.datetime(2026, 1, 1, 0, 0)
+    rows, seconds = [], 0.0
+    for minute in range(30):
+        seconds += 50.0 if minute < 10 else 300.0
+        for part, value in (("count", 100.0 * (minute + 1)), ("sum", seconds)):
+            rows.append((t0 + dt.timedelta(minutes=minute), "transformer", "t-0",
+                         f"transformer_write_latency_seconds_{part}", [], value))
+    samples = spark.createDataFrame(rows, "sample_ts timestamp, job string, instance string, metric string, "
+                                          "labels array<struct<name:string,value:string>>, value double")
+    fired = M.alert_evaluation(samples).filter(F.col("alert") == "write_latency_high").collect()
+    # Of the six increases in minutes 6 to 11, two are slow: (4 * 50 + 2 * 300) / 600 is above one second.
+    assert [(r.condition_start, r.firing_start, r.firing_end) for r in fired] == [
+        (t0 + dt.timedelta(minutes=11), t0 + dt.timedelta(minutes=16), t0 + dt.timedelta(minutes=29))]
