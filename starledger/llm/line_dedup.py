@@ -1,83 +1,74 @@
-"""Removes repeated passages of several lines, found as content-defined chunks.
+"""Removes repeated passages of several lines, found as content-defined chunks of line windows.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends, so equal
-passages fall into equal chunks wherever they stand. Chunks whose hash occurs more than once
-are compared by their bytes, and all but the first of equal ones are removed.
+A window is a run of as many lines as the shortest passage has, and one starts at every line.
+The window's own hash decides whether a chunk of windows ends with it, so equal passages fall
+into equal chunks wherever they stand. Copies of a chunk are settled as a whole; only one of
+each is opened, and its windows are compared with those of all other chunks. A repeated
+passage is therefore found at any length and between any neighbours.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.work import materialise
 
-#: Lines under the rolling hash; boundaries are in step again this many lines after a difference.
-WINDOW = 3
-#: One line in so many ends a chunk, on average.
+#: One window in so many ends a chunk, on average.
 SPACING = 4
 
 
-def _rolling(hashes: Column, line: Column) -> Column:
-    """Hash of the lines up to number ``line`` (from 1): each older line's hash is rotated one bit further."""
-
-    def turned(back: int) -> Column:
-        h = F.coalesce(F.get(hashes, line - 1 - back), F.lit(0))
-        return F.shiftleft(h, back).bitwiseOR(F.shiftrightunsigned(h, 64 - back)) if back else h
-
-    return reduce(Column.bitwiseXOR, map(turned, range(WINDOW)))
-
+def window_chunks(docs: DataFrame, min_lines: int) -> DataFrame:
+    """``doc_id, print, begin, windows`` for every chunk.
 
-def chunk_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, begin, end, print`` for every chunk: its first line, the line after it, and a hash of its lines."""
-    lines = docs.where("text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
-    hashed = lines.select("doc_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
-    ends = hashed.select("doc_id", "hashes", F.filter(
-        F.sequence(F.lit(1), F.size("hashes")),
-        lambda i: (i == F.size("hashes")) | (F.pmod(_rolling(F.col("hashes"), i), F.lit(SPACING)) == 0)).alias("ends"))
+    ``print`` is a hash of the whole text, ``begin`` the number of the chunk's first line from 0
+    and ``windows`` the SHA-256 digests of the windows that start at that line and the next ones.
+    """
+    lines = docs.where("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("print"), F.split("text", "\n").alias("lines")).where(F.size("lines") >= min_lines)
+    hashed = lines.select("doc_id", "print", F.transform(
+        F.sequence(F.lit(1), F.size("lines") - (min_lines - 1)),
+        lambda i: F.unhex(F.sha2(F.array_join(F.slice("lines", i, min_lines), "\n"), 256))).alias("windows"))
+    ends = hashed.select("doc_id", "print", "windows", F.filter(
+        F.sequence(F.lit(1), F.size("windows")),
+        lambda i: (i == F.size("windows")) | (F.pmod(F.xxhash64(F.get("windows", i - 1)), F.lit(SPACING)) == 0)).alias("ends"))
     spans = F.transform("ends", lambda end, n: F.struct(
         F.when(n == 0, 0).otherwise(F.get("ends", n - 1)).alias("begin"), end.alias("end")))
-    return ends.select("doc_id", "hashes", F.explode(spans).alias("s")).select(
-        "doc_id", "s.begin", "s.end", F.expr("xxhash64(slice(hashes, s.begin + 1, s.end - s.begin))").alias("print"))
-
-
-def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """``doc_id, text, spans``: each text with the sorted line spans that the other table has for it."""
-    listed = spans.groupBy(F.col("doc_id").alias("owner")).agg(
-        F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
-    return docs.select("doc_id", "text").join(listed, F.col("doc_id").eqNullSafe(F.col("owner")), how).drop("owner")
+    return ends.select("doc_id", "print", "windows", F.explode(spans).alias("s")).select(
+        "doc_id", "print", "s.begin", F.expr("slice(windows, s.begin + 1, s.end - s.begin)").alias("windows"))
 
 
 def drop_repeated_passages(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` for every row of ``docs(doc_id, text)``.
 
-    A chunk of at least ``min_lines`` lines stays where it occurs first, by doc_id and then by
-    line; its other occurrences go, in the same document too. Single lines are left alone. A
-    null text stays null and has no lines; a text that loses all lines is empty. Rows that
-    share a doc_id lose the same line numbers.
+    Every run of ``min_lines`` lines that occurs more than once stays where it occurs first, by
+    doc_id and then by line; its other occurrences go, in the same document too, but for lines
+    that also belong to the first occurrence of another repeated run. Longer passages go as the
+    runs they consist of. Blank lines count as lines; single repeated lines are left alone. A
+    null text stays null and has no lines; a text that loses all lines is empty. Rows with the
+    same doc_id and text are treated as one.
     """
-    spans = materialise(chunk_spans(docs).where(F.col("end") - F.col("begin") >= min_lines), "chunk_spans")
-    repeated = spans.groupBy("print").count().where("count > 1").select("print")
-    suspects = materialise(
-        _with_spans(docs, spans.join(repeated, "print"), "inner")
-        .select("doc_id", F.split("text", "\n").alias("lines"), "spans")
-        .select("doc_id", "lines", F.explode("spans").alias("s"))
-        .select("doc_id", "s.begin", "s.end",
-                F.expr("array_join(slice(lines, s.begin + 1, s.end - s.begin), '\\n')").alias("chunk")), "suspect_chunks")
-    place = F.struct("doc_id", "begin")
-    groups = suspects.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select(
-        F.sha2("chunk", 256).alias("digest"), "first")
-    gone = suspects.withColumn("digest", F.sha2("chunk", 256)).join(groups, "digest").where(
-        ~place.eqNullSafe(F.col("first"))).select("doc_id", "begin", "end")
-    # What stays lies between the end of one removed span and the begin of the next.
-    kept = F.expr("""flatten(transform(sequence(0, size(spans)), i -> slice(lines,
-        if(i = 0, 0, spans[i - 1].end) + 1,
-        greatest(0, if(i = size(spans), size(lines), spans[i].begin) - if(i = 0, 0, spans[i - 1].end)))))""")
-    cut = _with_spans(docs, gone, "left").withColumn("lines", F.split("text", "\n")).withColumn(
-        "kept", F.when(F.col("spans").isNotNull(), kept))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("lines"))
+    place = F.struct("doc_id", "print", "begin")
+    chunks = materialise(window_chunks(docs, min_lines), "window_chunks")
+    distinct = materialise(chunks.groupBy("windows").agg(F.count("*").alias("n"), F.min(place).alias("first")), "distinct_chunks")
+    copies = chunks.join(distinct.where("n > 1"), "windows").where(~place.eqNullSafe(F.col("first"))).select(
+        "doc_id", "print", "begin", F.size("windows").alias("n_windows"), F.lit(False).alias("stays"))
+    windows = distinct.select("n", "first", F.posexplode("windows").alias("at", "digest")).select(
+        "digest", "n", "first.doc_id", "first.print", (F.col("first.begin") + F.col("at")).alias("begin"))
+    repeated = windows.groupBy("digest").agg(F.sum("n").alias("total"), F.min(place).alias("first")).where(
+        "total > 1").select("digest", "first")
+    opened = windows.join(repeated, "digest").select(
+        "doc_id", "print", "begin", F.lit(1).alias("n_windows"), place.eqNullSafe(F.col("first")).alias("stays"))
+    numbers = F.sequence(F.col("begin") + 1, F.col("begin") + F.col("n_windows") + (min_lines - 1))
+    marked = copies.unionByName(opened).groupBy(F.col("doc_id").alias("owner"), "print").agg(
+        F.flatten(F.collect_list(F.when(~F.col("stays"), numbers))).alias("repeats"),
+        F.flatten(F.collect_list(F.when(F.col("stays"), numbers))).alias("firsts")).select(
+        "owner", "print", F.array_except("repeats", "firsts").alias("gone")).where(F.size("gone") > 0)
+    cut = docs.select("doc_id", "text", F.xxhash64("text").alias("of")).join(
+        marked, F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("of") == F.col("print")), "left").select(
+        "doc_id", "text", "gone", F.split("text", "\n").alias("lines"))
+    kept = F.transform(F.array_except(F.sequence(F.lit(1), F.size("lines")), "gone"), lambda i: F.get("lines", i - 1))
     return cut.select(
-        "doc_id", F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
-        n_lines.alias("n_lines"), F.when(F.col("kept").isNull(), 0).otherwise(n_lines - F.size("kept")).alias("n_removed"))
+        "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))

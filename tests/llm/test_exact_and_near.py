@@ -133,26 +133,46 @@ def test_merge_runs_gives_order_and_common_prefixes():
     assert [n for _, n in merged] == [suffix_dedup.common_prefix(a, b) for a, b in zip([b"", *strings], strings)]
 
 
-def test_repeated_passages(make_docs):
+def slow_passages(texts: list[str | None], n: int) -> list[tuple[str | None, int, int]]:
+    split = [[] if t is None else t.split("\n") for t in texts]
+    found = defaultdict(list)
+    for i, lines in enumerate(split):
+        for at in range(len(lines) - n + 1):
+            found[tuple(lines[at : at + n])].append((i, at))
+    gone, held = set(), set()
+    for first, *others in found.values():
+        if others:
+            held |= {(first[0], first[1] + k) for k in range(n)}
+            gone |= {(i, at + k) for i, at in others for k in range(n)}
+    left = [[line for at, line in enumerate(lines) if (i, at) not in gone - held] for i, lines in enumerate(split)]
+    return [(t and "\n".join(x), len(lines), len(lines) - len(x)) for t, lines, x in zip(texts, split, left)]
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_repeated_passages(make_docs, min_lines):
     passage = [words(6) for _ in range(40)]
+    few = [words(3) for _ in range(4)]
     texts = [None, "", "one line", "one line", "\n".join(passage), "\n".join(["new", *passage, "end"]),
              "\n".join([words(4), words(4), *passage[5:35]]), "\n".join(words(5) for _ in range(30)), "\n" * 50,
-             *["\n".join(passage[:12])] * 40]
+             *["\n".join(passage[:12])] * 40, *["\n".join(RNG.choice(few, RNG.integers(1, 9))) for _ in range(30)]]
     docs = make_docs(texts)
-    spans = sorted((r.doc_id, r.begin, r.end) for r in line_dedup.chunk_spans(docs).collect())
-    seen, left, chunks = set(), defaultdict(list), defaultdict(list)
-    for i, begin, end in spans:
-        lines = texts[i].split("\n")[begin:end]
-        chunks[i].append(tuple(lines))
-        if end - begin < 2 or tuple(lines) not in seen:
-            left[i] += lines
-            seen.add(tuple(lines))
-    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(docs).collect()}
-    for i, text in enumerate(texts):
-        lines = [] if text is None else text.split("\n")
-        assert sum(map(len, chunks[i])) == len(lines) == got[i].n_lines
-        assert (got[i].text, got[i].n_removed) == (text and "\n".join(left[i]), len(lines) - len(left[i]))
-    # Boundaries are in step again soon after an inserted or a missing line.
-    assert len(set(chunks[4]) & set(chunks[5])) >= len(chunks[4]) - 3
-    assert set(chunks[4]) & set(chunks[6])
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.drop_repeated_passages(docs, min_lines).collect()}
+    assert [got[i] for i in range(len(texts))] == slow_passages(texts, min_lines)
     assert line_dedup.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_of_every_length_are_found_between_unlike_lines(make_docs):
+    passages = [[words(8) for _ in range(n)] for n in range(2, 12) for _ in range(20)]
+    around = [[words(9) for _ in range(4)] for _ in range(2 * len(passages))]
+    texts = ["\n".join([*a[:2], *p, *a[2:]]) for a, p in zip(around, passages * 2)]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(make_docs(texts)).collect()}
+    for i, p in enumerate(passages):
+        again = i + len(passages)
+        assert (got[i].text, got[i].n_removed) == (texts[i], 0)
+        assert (got[again].text, got[again].n_removed) == ("\n".join(around[again]), len(p))
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(make_docs):
+    docs = make_docs([(1, "a\nb\nc"), (2, "x\na\nb"), (2, "p\nq\nr"), (None, "s\nt\nu"), (None, "b\nc")])
+    got = sorted(r.text for r in line_dedup.drop_repeated_passages(docs).collect())
+    assert got == ["a\nb", "b\nc", "p\nq\nr", "s\nt\nu", "x"]
