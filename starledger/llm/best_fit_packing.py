@@ -28,7 +28,8 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, ids binary, sequence_id long
 def byte_encoder(path: str):
     """An encoder for a byte-level BPE file in JSON form, whose ids are in merge order.
 
-    Special tokens that stand in a text count as ordinary text.
+    A special token that stands in a text becomes its single id when encoded with
+    ``allowed_special="all"``.
     """
     import tiktoken
 
@@ -37,9 +38,9 @@ def byte_encoder(path: str):
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(plain)]
     to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(to_byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class OpenSequences:
@@ -102,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % size + 1, len(ids) + 1, size)):
                     waiting.append((doc_id, piece, start, ids[start:end].tobytes()))

@@ -46,8 +46,8 @@ def test_packing_round_trip(make_docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", " ", "It's 12 o'clock!\n\n  Ünï  ", "x" * 9000, " \n" * 3000 + "end", "a <|endoftext|> b", "日本語\u3000\x85 z",
+    texts = [None, "", " ", "It's 12 o'clock!\n\n  Ünï  ", "x" * 9000, " \n" * 3000 + "end", "a <|endoftext|> b",
+             "<|endoftext|><|endoftext|>\n \n<|endoftext|>", "x  <|endoftext|>  <|endoftext|", "日本語\u3000\x85 z",
              *["".join(RNG.choice(list("ab cdé\n.'1"), RNG.integers(1, 9000))) for _ in range(60)], *["same text"] * 90]
     pieces = defaultdict(list)
     sequences = defaultdict(list)
