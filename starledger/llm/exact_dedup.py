@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.work import materialise
+from starledger.llm.work import materialise, row_key, rows_by_key
 
 #: Fingerprints that one owner compares at once, on average.
 OWNED = 250_000
@@ -138,6 +138,9 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text an earlier doc_id has; all columns stay."""
-    gone = find_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    """One row of ``docs`` for each text, that of the smallest doc_id; all columns stay.
+
+    Rows are judged by their own text, also where a doc_id repeats.
+    """
+    gone = find_duplicates(docs).where("not kept").select(row_key(F.col("text_sha256")).alias("key"))
+    return rows_by_key(docs, row_key(F.sha2(normalised(F.col("text")), 256)), gone, "left_anti")

@@ -17,9 +17,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starledger.llm.components import connected_components
-from starledger.llm.work import materialise, runs_by_key
+from starledger.llm.work import materialise, row_key, rows_by_key, runs_by_key
 
 SEED = 42
 #: Code lengths in each part. 3, 7 and 15 are perfect Hamming codes; at length 1 both words are anchors.
@@ -51,14 +52,18 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, print`` for every row of ``docs(doc_id, text)``; the print is a signed 64-bit integer."""
+    """The columns of ``docs`` with ``print``, a signed 64-bit integer, in place of ``text``."""
+    others = docs.drop("text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t or b"", shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            *columns, texts = batch.columns
+            prints = np.array([fingerprint(t or b"", shingle) for t in texts.to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(prints.view(np.int64))], [*names, "print"])
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(hashed, "doc_id long, print long")
+    names = others.columns
+    return docs.select(*names, F.col("text").cast("binary")).mapInArrow(
+        hashed, StructType([*others.schema.fields, StructField("print", LongType())]))
 
 
 @lru_cache(maxsize=None)
@@ -157,18 +162,11 @@ def _compare(distance: int):
     return compare
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs(doc_id, text)``.
-
-    Documents whose fingerprints differ in at most ``distance`` bits are linked; a component is
-    named for the smallest doc_id that links reach. Words are separated by ASCII white space,
-    and A-Z are lower-cased. A text shorter than ``shingle`` words is one shingle. Null and
-    wordless texts have fingerprint 0 and are linked like any other. Repeated rows share a
-    component. A component without any doc_id has a null name.
-    """
+def _grouped(docs: DataFrame, columns: list, shingle: int, distance: int) -> DataFrame:
+    """``columns`` of every row with its ``print``, its ``component`` and the component's smallest doc_id."""
     if not 0 <= distance <= LARGEST_DISTANCE:
         raise ValueError(f"distance must be from 0 to {LARGEST_DISTANCE}")
-    prints = materialise(fingerprints(docs, shingle), "fingerprints")
+    prints = materialise(fingerprints(docs.select(*columns, "text"), shingle), "fingerprints")
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     links = (distinct.select("print").mapInArrow(_to_anchors, "anchor int, print long, home boolean")
              .repartition("anchor").sortWithinPartitions("anchor")
@@ -176,13 +174,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     named = distinct.join(connected_components(links), F.col("print") == F.col("node"), "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("print", "component_id")
-    return prints.join(classes, "print").select(
+    classes = named.join(smallest, "component").select("print", "component", "component_id")
+    return prints.join(classes, "print")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every row of ``docs(doc_id, text)``.
+
+    Documents whose fingerprints differ in at most ``distance`` bits are linked; a component is
+    named for the smallest doc_id that links reach. Words are separated by ASCII white space,
+    and A-Z are lower-cased. A text shorter than ``shingle`` words is one shingle. Null and
+    wordless texts have fingerprint 0 and are linked like any other. Repeated rows share a
+    component. A component without any doc_id has a null name.
+    """
+    return _grouped(docs, ["doc_id"], shingle, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that of the smallest doc_id."""
-    found = near_duplicates(docs, shingle, distance)
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """One row of ``docs`` for each near-duplicate group, that of the smallest doc_id; all columns stay.
+
+    Rows are judged by their own text, also where a doc_id repeats. A row without doc_id stays
+    only if no row of its group has one.
+    """
+    key = row_key(F.sha2("text", 256))
+    found = _grouped(docs, ["doc_id", key.alias("key")], shingle, distance)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    return rows_by_key(docs, key, found.groupBy("component").agg(first.alias("first")).select("first.key"), "left_semi")

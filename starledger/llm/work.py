@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starledger.session import work_path
 
@@ -21,6 +22,17 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(digest: Column) -> Column:
+    """Tells rows apart by doc_id and by a digest of their text; either may be null."""
+    return F.concat_ws(" ", F.col("doc_id").cast("string"), digest)
+
+
+def rows_by_key(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is (``left_semi``) or isn't (``left_anti``) in ``keys(key)``."""
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"])
+    return rows.join(keys, "key", how).select("row.*")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts of an Arrow column, joined, and each text's end offsets (n + 1 values).
 

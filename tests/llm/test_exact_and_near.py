@@ -77,6 +77,16 @@ def test_simhash_groups(make_docs):
     assert simhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(make_docs):
+    one, two, three = (words(60) for _ in range(3))
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, three), (None, three), (None, one), (3, None), (3, None)]
+    docs = make_docs(rows)
+    for drop in (exact_dedup.drop_duplicates, simhash_dedup.drop_near_duplicates):
+        kept = drop(docs)
+        assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter({(1, one), (2, two), (None, three), (3, None)})
+        assert kept.columns == docs.columns
+
+
 def test_anchors_bring_all_near_fingerprints_together():
     prints = RNG.integers(0, 1 << 64, 3000, np.uint64)
     near = prints.copy()
