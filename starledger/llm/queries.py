@@ -15,6 +15,7 @@ from starledger.llm import (
     embedding_dedup,
     exact_dedup,
     line_dedup,
+    phrase_mining,
     quality_classifier,
     ring_sharding,
     simhash_dedup,
@@ -113,3 +114,8 @@ def link_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups documents whose texts are equal apart from white space."""
     return exact_dedup.find_duplicates(read(spark, sf_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of two and three words."""
+    return phrase_mining.collocations(read(spark, sf_dir, "documents"))

@@ -60,3 +60,12 @@ def runs_by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tabl
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case and every other character as it is."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
