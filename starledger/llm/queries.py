@@ -15,6 +15,7 @@ from starledger.llm import (
     embedding_dedup,
     exact_dedup,
     line_dedup,
+    personal_data,
     phrase_mining,
     quality_classifier,
     ring_sharding,
@@ -119,3 +120,8 @@ def find_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2000 strongest collocations of each language, of two and three words."""
     return phrase_mining.collocations(read(spark, sf_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Addresses and numbers in each document that identify people or machines."""
+    return personal_data.summarise(personal_data.find_personal_data(read(spark, sf_dir, "documents")))
