@@ -26,8 +26,8 @@ SPACING = 16
 PIECE_ENDS = "[.,;:!?\\x0A-\\x0D][\\x20.,;:!?\\x0A-\\x0D]*"
 UNKNOWN_LANG = "und"
 #: Words whose phrases a task counts together.
-BLOCK_WORDS = 1_000_000
-BUCKET_BITS = 12
+BLOCK_WORDS = 300_000
+BUCKET_BITS = 10
 #: Parts in which each language is ranked before the best of all parts are ranked together.
 RANK_PARTS = 64
 
