@@ -506,20 +506,21 @@ def flatten_changes(spark: SparkSession, sf_dir: str, topic: str = "legacy.hospi
 
 
 def legacy_product_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from starledger.operators.legacy import LEGACY_PRODUCT_TOPICS
-    from starledger.operators.legacy import legacy_product_history as q
-    from starledger.sources.change_log import distinct_messages
+    """Streams the four product topics into the history table and returns it."""
+    from starledger.streaming import legacy as L
 
     session.prepare(spark)
-    log = read_change_log(spark, table_path(sf_dir, "change_log"), topics=LEGACY_PRODUCT_TOPICS)
-    return q(distinct_messages(log))
+    root = session.work_path(spark, "product-history")
+    L.finish(L.start_product_history(spark, table_path(sf_dir, "change_log"), f"{root}/table", f"{root}/checkpoint"))
+    return L.product_history_table(spark, f"{root}/table").rows().drop("seq")
 
 
 def legacy_user_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from starledger.operators.legacy import LEGACY_USER_TOPIC
-    from starledger.operators.legacy import legacy_user_enrichment as q
-    from starledger.sources.change_log import distinct_messages
+    """Streams user changes, joined to their regions, into the user table and returns it."""
+    from starledger.streaming import legacy as L
 
     session.prepare(spark)
-    log = read_change_log(spark, table_path(sf_dir, "change_log"), topics=[LEGACY_USER_TOPIC])
-    return q(distinct_messages(log), read_table(spark, table_path(sf_dir, "service_regions"), "service_regions"))
+    root = session.work_path(spark, "users")
+    regions = read_table(spark, table_path(sf_dir, "service_regions"), "service_regions")
+    L.finish(L.start_user_enrichment(spark, table_path(sf_dir, "change_log"), regions, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.schema("user_id string, username string, genre string, region string, ts_ms timestamp, op string").parquet(f"{root}/table")
