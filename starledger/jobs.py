@@ -443,6 +443,70 @@ def source_log_target_reconciliation(spark: SparkSession, sf_dir: str) -> DataFr
     return q(b.pipeline.messages, b.outcomes(), b.stars())
 
 
+def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes the customer history table and returns it."""
+    from starledger.plans.insights import customer_history as q
+
+    path = session.work_path(spark, "customer-history")
+    history = q(build(spark, sf_dir).pipeline.written(spec.DIM_CUSTOMER))
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def customer_event_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.insights import customer_event_activity as q
+
+    return q(build(spark, sf_dir).pipeline.events)
+
+
+def supplier_product_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.insights import supplier_product_coverage as q
+
+    b = build(spark, sf_dir)
+    net = Q.inventory_movement_by_product(b.star(spec.FACT_INVENTORY), b.star(spec.DIM_PRODUCT))
+    return q(supplier_dimension(spark, sf_dir), b.star(spec.DIM_PRODUCT), net)
+
+
+def billing_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans import billing as B
+
+    b = build(spark, sf_dir)
+    return B.billing_reconciliation(_current(b, spec.FACT_ORDER_LINE), _current(b, spec.FACT_PAYMENT),
+                                    _current(b, spec.FACT_REFUND), B.current_invoices(b.pipeline.events))
+
+
+def invoice_aging(spark: SparkSession, sf_dir: str, as_of: Column | None = None) -> DataFrame:
+    from starledger.plans import billing as B
+
+    b = build(spark, sf_dir)
+    cash = Q.order_to_cash_cents(b.star(spec.FACT_ORDER_LINE), b.star(spec.FACT_PAYMENT))
+    return B.invoice_aging(B.current_invoices(b.pipeline.events), cash, as_of)
+
+
+def schema_drift_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import schema_drift_audit as audit
+
+    return audit(build(spark, sf_dir).pipeline.events, _contracts(spark, sf_dir))
+
+
+def change_log_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archives the whole change log in a new folder and returns what the archive holds."""
+    from starledger.sources.archive import ChangeLogArchive
+
+    session.prepare(spark)
+    archive = ChangeLogArchive(spark, session.work_path(spark, "log-archive"))
+    archive.add(read_change_log(spark, table_path(sf_dir, "change_log")))
+    return archive.contents()
+
+
+def dead_letter_retry(spark: SparkSession, sf_dir: str, options: spec.IngestOptions | None = None) -> DataFrame:
+    """Judges all dead letters again and layers the payments that now pass over the serving tables."""
+    from starledger.plans.retry import retry_dead_letters
+
+    b = build(spark, sf_dir)
+    return retry_dead_letters(b, IngestResult(spark, session.work_path(spark, "retried"), base=b), options)
+
+
 # --- Monitoring ------------------------------------------------------------------------------
 
 def processing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

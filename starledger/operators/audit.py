@@ -303,3 +303,22 @@ def audit_target_contracts(star: dict[str, DataFrame], contracts: DataFrame) ->
         F.coalesce("duplicate_key_rows", F.lit(0)).cast("bigint").alias("duplicate_key_rows"))
     fail = (F.size("missing_columns") > 0) | (F.col("null_key_rows") > 0) | (F.col("duplicate_key_rows") > 0)
     return out.withColumn("status", F.when(fail, "fail").otherwise("pass"))
+
+
+def schema_drift_audit(events: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Every field of each topic's row images with each JSON type it had, how often and from when to when.
+
+    A changed type shows as a second row, a new field as a late ``first_seen``. ``in_contract``
+    tells whether the source contract of the topic's table names the field.
+    """
+    fields = events.where(F.col("status") == "ok").select(
+        "topic", "timestamp", F.explode(F.map_entries(J.as_type(F.col("image"), "map<string,variant>"))).alias("e"))
+    seen = fields.groupBy("topic", F.col("e.key").alias("field"), F.lower(J.kind(F.col("e.value"))).alias("json_type")).agg(
+        F.count("*").alias("images"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    named = contracts.where(F.col("contract_kind") == "source").select(
+        "data_collection", F.explode(F.concat("key_fields", "required_fields")).alias("field")).distinct().withColumn(
+        "in_contract", F.lit(True))
+    return seen.withColumn("data_collection", F.substring_index("topic", ".", -2)).join(
+        named, ["data_collection", "field"], "left").select(
+        "topic", "field", F.coalesce("json_type", F.lit("null")).alias("json_type"), "images", "first_seen", "last_seen",
+        F.coalesce("in_contract", F.lit(False)).alias("in_contract"))

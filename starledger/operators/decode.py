@@ -13,7 +13,8 @@ Outcome of decoding a message, checked in this order:
 5. ``before`` or ``after`` sent as text that isn't JSON: ``error`` (checked even
    for the image that isn't used);
 6. the row image (``before`` for deletes, else ``after``) is null: ``skipped``;
-7. an event time outside the years 1 to 9999: ``error``;
+7. an event time outside the years 1 to 9999: ``error`` if a serving table takes
+   the row, else the event has no time;
 8. otherwise ``ok``.
 """
 
@@ -114,7 +115,7 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
     )
     event_ms = F.coalesce(F.when(F.col("capture_ms") != 0, F.col("capture_ms")), F.col("source_ms"))
     image = F.when(F.col("op") == "d", F.col("_before")).otherwise(F.col("_after"))
-    df = df.withColumn("event_ts", F.coalesce(epoch_instant(event_ms), F.col("timestamp"))) \
+    df = df.withColumn("event_ts", F.when(event_ms.isNull(), F.col("timestamp")).otherwise(epoch_instant(event_ms))) \
            .withColumn("image", F.when(~F.coalesce(F.is_variant_null(image), F.lit(True)), image))
 
     error = (
@@ -134,8 +135,8 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
         .when(F.col("image").isNull(), F.lit("skipped"))
         .otherwise(F.lit("ok"))
     )
-    # A time that no date can hold makes the message an error, but only if it carries a row.
-    unreadable = (status == "ok") & event_ms.isNotNull() & epoch_instant(event_ms).isNull()
+    # A time that no date can hold makes the message an error, but only if a serving table takes its row.
+    unreadable = (status == "ok") & route(F.col("source_table"), routes).isNotNull() & event_ms.isNotNull() & epoch_instant(event_ms).isNull()
     error = F.when(unreadable, F.lit("event time lies outside the years 1 to 9999")).otherwise(error)
     status = F.when(unreadable, F.lit("error")).otherwise(status)
     df = df.withColumn("status", status).withColumn("error", error)

@@ -20,7 +20,7 @@ def _money(cents_col) -> F.Column:
     return (cents_col.cast("double") / F.lit(100.0))
 
 
-def _sum(cents: F.Column) -> F.Column:
+def cents_sum(cents: F.Column) -> F.Column:
     """A sum that many large amounts can't overflow."""
     return F.sum(cents.cast("decimal(38,0)"))
 
@@ -29,7 +29,7 @@ def revenue_by_day(lines: DataFrame) -> DataFrame:
     return (lines.groupBy("order_day")
             .agg(F.count(F.lit(1)).alias("order_lines"),
                  F.sum("quantity").cast("bigint").alias("units_ordered"),
-                 _sum(F.col("gross_amount_cents")).alias("_gross_cents"),
+                 cents_sum(F.col("gross_amount_cents")).alias("_gross_cents"),
                  F.max("event_ts").alias("last_event_ts"))
             .select("order_day", "order_lines", "units_ordered",
                     _money(F.col("_gross_cents")).alias("gross_revenue"), "last_event_ts")
@@ -43,7 +43,7 @@ def payment_health_by_day(payments: DataFrame, refunds: DataFrame) -> DataFrame:
                        (-F.col("amount_cents")).alias("amount_cents"), "event_ts"))
     return (signed.groupBy("payment_day", "payment_status")
             .agg(F.count(F.lit(1)).alias("payment_count"),
-                 _sum(F.col("amount_cents")).alias("_cents"),
+                 cents_sum(F.col("amount_cents")).alias("_cents"),
                  F.max("event_ts").alias("last_event_ts"))
             .select("payment_day", "payment_status", "payment_count",
                     _money(F.col("_cents")).alias("amount"), "last_event_ts")
@@ -71,12 +71,12 @@ def order_to_cash_cents(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Order-to-cash in cents: both sides aggregated per (order, customer), joined on order."""
     orders = lines.groupBy("order_id", "customer_id").agg(
         F.min("order_day").alias("first_order_day"),
-        _sum(F.col("gross_amount_cents")).alias("ordered_cents"),
+        cents_sum(F.col("gross_amount_cents")).alias("ordered_cents"),
         F.max("event_ts").alias("order_event_ts"))
     paid = payments.groupBy("order_id", "customer_id").agg(
         F.min("payment_day").alias("first_payment_day"),
-        _sum(F.when(F.col("payment_status") == "captured", F.col("amount_cents")).otherwise(0)).alias("captured_cents"),
-        _sum(F.when(F.col("payment_status") == "failed", F.col("amount_cents")).otherwise(0)).alias("failed_cents"),
+        cents_sum(F.when(F.col("payment_status") == "captured", F.col("amount_cents")).otherwise(0)).alias("captured_cents"),
+        cents_sum(F.when(F.col("payment_status") == "failed", F.col("amount_cents")).otherwise(0)).alias("failed_cents"),
         F.max("event_ts").alias("payment_event_ts"),
     ).withColumnRenamed("customer_id", "payment_customer_id")
     j = orders.join(paid, on="order_id", how="left")
@@ -131,11 +131,11 @@ def inventory_movement_by_product(movements: DataFrame, products: DataFrame) ->
 
 def dashboard_summary(lines: DataFrame, payments: DataFrame, refunds: DataFrame, cases: DataFrame) -> DataFrame:
     """One row of headline numbers, each from exact cents (empty inputs give 0)."""
-    revenue = lines.agg(F.coalesce(_sum(F.col("gross_amount_cents")), F.lit(0)).alias("gross_cents"),
+    revenue = lines.agg(F.coalesce(cents_sum(F.col("gross_amount_cents")), F.lit(0)).alias("gross_cents"),
                         F.count(F.lit(1)).alias("order_lines"))
-    pay = payments.agg(F.coalesce(_sum(F.col("amount_cents")), F.lit(0)).alias("pay_cents"),
+    pay = payments.agg(F.coalesce(cents_sum(F.col("amount_cents")), F.lit(0)).alias("pay_cents"),
                        F.count(F.lit(1)).alias("pay_count"))
-    ref = refunds.agg(F.coalesce(_sum(F.col("amount_cents")), F.lit(0)).alias("ref_cents"),
+    ref = refunds.agg(F.coalesce(cents_sum(F.col("amount_cents")), F.lit(0)).alias("ref_cents"),
                       F.count(F.lit(1)).alias("ref_count"))
     support = cases.agg(F.count(F.lit(1)).alias("support_cases"))
     open_ = order_to_cash_cents(lines, payments).agg(F.coalesce(F.sum("open_cents"), F.lit(0)).alias("open_cents"))

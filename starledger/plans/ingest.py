@@ -260,18 +260,28 @@ class IngestResult:
         A message that a rerun or a replay processed again has one current outcome,
         that of its highest batch. With ``batch_id`` the outcomes are those of that run.
         """
-        return self._current(self.spark.read.schema(OUTCOME_DDL).parquet(self.outcomes_path), batch_id)
+        return self._current(self._stored("outcomes", OUTCOME_DDL), batch_id)
 
     def dead_letters(self, batch_id: int | None = None) -> DataFrame:
         """Dead-letter records of messages whose current outcome is one, or of one run."""
-        return self._current(self.spark.read.schema(DEAD_LETTER_DDL).parquet(f"{self.dead_letters_path}/records"), batch_id)
+        return self._current(self._stored("dead_letters/records", DEAD_LETTER_DDL), batch_id)
+
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        """All rows of the runs here and of those below."""
+        own = None
+        if path_exists(self.spark, f"{self.root}/{name}"):
+            own = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        if self.base is None:
+            return self.spark.createDataFrame([], schema) if own is None else own
+        below = self.base._stored(name, schema)
+        return below if own is None else below.unionByName(own)
 
     def _current(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
         if batch_id is not None:
             return rows.filter(F.col("batch_id") == batch_id)
-        if len(list_batches(self.spark, self.outcomes_path)) < 2:
+        if self.base is None and len(list_batches(self.spark, self.outcomes_path)) < 2:
             return rows
-        latest = self.spark.read.schema(OUTCOME_DDL).parquet(self.outcomes_path).groupBy(*COORDINATES).agg(
+        latest = self._stored("outcomes", OUTCOME_DDL).groupBy(*COORDINATES).agg(
             F.max("batch_id").alias("batch_id"))
         return rows.join(latest, [*COORDINATES, "batch_id"], "left_semi")
 
@@ -324,13 +334,11 @@ def replay_topics(log: DataFrame, out_root: str, topics: list[str], max_messages
 
 def write_outcomes(pipeline: CdcPipeline, result: IngestResult, batch_id: int) -> None:
     outcomes = pipeline.outcomes.select(
-        "topic", "partition", "offset", "seq", "timestamp", "result", "stage", "target_table",
-        "issues", "issue_codes", F.lit(batch_id).alias("batch_id"))
-    (outcomes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(result.outcomes_path))
-    records = pipeline.dead_letters().withColumn("batch_id", F.lit(batch_id))
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{result.dead_letters_path}/records"))
+        "topic", "partition", "offset", "seq", "timestamp", "result", "stage", "target_table", "issues", "issue_codes")
+    # A batch's folder is replaced whole, so a rerun on less input leaves nothing of the earlier one.
+    for rows, path in ((outcomes, result.outcomes_path), (pipeline.dead_letters(), f"{result.dead_letters_path}/records")):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{path}/batch_id={batch_id}"))
     published = O.dead_letter_json(result.dead_letters(batch_id).drop("batch_id"),
                                    pipeline.options.include_payloads)
     published.select("value").write.mode("overwrite").text(f"{result.dead_letters_path}/published/batch_id={batch_id}")

@@ -9,13 +9,15 @@ Every input is aggregated to one row per key before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger import spec
 from starledger.functions import json as J
 from starledger.functions.hashing import hmac_sha256_hex
+from starledger.functions.times import add_time
 from starledger.operators.upsert import latest_by_key
+from starledger.plans.dashboard import cents_sum
 
 
 def revenue_by_period(lines: DataFrame, as_of: Column) -> DataFrame:
@@ -25,11 +27,11 @@ def revenue_by_period(lines: DataFrame, as_of: Column) -> DataFrame:
     month_start = F.trunc(d, "month")
     periods = [("day", d), ("week", week_start), ("month", month_start)]
     day = F.col("order_day")
-    agg = lines.agg(*[
+    agg = lines.where(day.between(F.least(week_start, month_start), d)).agg(*[
         x for name, start in periods for x in (
             F.count_if((day >= start) & (day <= d)).alias(f"{name}_lines"),
             F.sum(F.when((day >= start) & (day <= d), F.col("quantity"))).alias(f"{name}_units"),
-            F.sum(F.when((day >= start) & (day <= d), F.col("gross_amount_cents"))).alias(f"{name}_cents"))
+            cents_sum(F.when((day >= start) & (day <= d), F.col("gross_amount_cents"))).alias(f"{name}_cents"))
     ])
     rows = F.array(*[F.struct(F.lit(name).alias("period"), start.alias("period_start"),
                               F.col(f"{name}_lines").cast("bigint").alias("order_lines"),
@@ -64,9 +66,9 @@ def customers_with_payment_problems(cash_cents: DataFrame, current_payments: Dat
                                     customers: DataFrame) -> DataFrame:
     """Customers with unpaid order amounts or failed current payments."""
     open_ = cash_cents.filter(F.col("open_cents") > 0).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("open_orders"), F.sum("open_cents").alias("open_cents"))
+        F.count(F.lit(1)).alias("open_orders"), cents_sum(F.col("open_cents")).alias("open_cents"))
     failed = current_payments.filter(F.col("payment_status") == "failed").groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("failed_payments"), F.sum("amount_cents").alias("failed_cents"))
+        F.count(F.lit(1)).alias("failed_payments"), cents_sum(F.col("amount_cents")).alias("failed_cents"))
     names = customers.filter(~F.col("deleted")).select("customer_id", "hospital_name")
     j = open_.join(failed, "customer_id", "full").filter(F.col("customer_id").isNotNull())
     return j.join(names, "customer_id", "left").select(
@@ -109,11 +111,11 @@ def customer_health(current_lines: DataFrame, cash_cents: DataFrame, current_pay
     """
     orders = current_lines.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.coalesce(F.sum("gross_amount_cents"), F.lit(0)).alias("ordered_cents"),
+        cents_sum(F.col("gross_amount_cents")).alias("ordered_cents"),
         F.max("order_day").alias("last_order_day"))
     cash = cash_cents.groupBy("customer_id").agg(
-        F.coalesce(F.sum(F.greatest(F.col("open_cents"), F.lit(0))), F.lit(0)).alias("open_cents"),
-        F.coalesce(F.sum("captured_cents"), F.lit(0)).alias("captured_cents"))
+        cents_sum(F.greatest(F.col("open_cents"), F.lit(0))).alias("open_cents"),
+        cents_sum(F.col("captured_cents")).alias("captured_cents"))
     pays = current_payments.groupBy("customer_id").agg(
         F.count_if(F.col("payment_status") == "failed").alias("failed_payments"))
     end = F.coalesce(F.col("closed_at"), as_of)
@@ -128,12 +130,15 @@ def customer_health(current_lines: DataFrame, cash_cents: DataFrame, current_pay
     def n(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
+    def money(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("double") / 100.0
+
     band = (F.when((n("sla_breaches") > 0) | (n("failed_payments") > 0), "at_risk")
-            .when((n("open_cents") > 0) | (n("open_tickets") > 0), "watch").otherwise("healthy"))
+            .when((F.coalesce(F.col("open_cents"), F.lit(0)) > 0) | (n("open_tickets") > 0), "watch").otherwise("healthy"))
     return j.select(
         "customer_id", "hospital_name", "segment", F.coalesce(F.col("deleted"), F.lit(False)).alias("deleted"),
-        n("orders").alias("orders"), (n("ordered_cents") / 100.0).alias("ordered_amount"), "last_order_day",
-        (n("captured_cents") / 100.0).alias("captured_amount"), (n("open_cents") / 100.0).alias("open_amount"),
+        n("orders").alias("orders"), money("ordered_cents").alias("ordered_amount"), "last_order_day",
+        money("captured_cents").alias("captured_amount"), money("open_cents").alias("open_amount"),
         n("failed_payments").alias("failed_payments"), n("tickets").alias("tickets"),
         n("open_tickets").alias("open_tickets"), n("sla_breaches").alias("sla_breaches"),
         band.alias("health"))
@@ -173,8 +178,8 @@ def supplier_dimension(events: DataFrame, topic: str = spec.CDC_TOPIC_PREFIX + "
     return latest_by_key(rows, ["supplier_id"], "seq").select("supplier_id", "supplier_name", "country", "deleted")
 
 
-def entity_current_state(events: DataFrame, topic: str, key_fields: list[str]) -> DataFrame:
-    """Current state of any captured table: the latest message per key, deletes dropped."""
+def current_images(events: DataFrame, topic: str, key_fields: list[str]) -> DataFrame:
+    """The latest message per key of a captured table, deletes dropped; ``image`` is a variant."""
     ev = events.filter((F.col("status") == "ok") & (F.col("topic") == topic))
     parts = [F.to_json(J.get(F.col("image"), k)) for k in key_fields]
     present = None
@@ -183,8 +188,53 @@ def entity_current_state(events: DataFrame, topic: str, key_fields: list[str]) -
         present = p if present is None else present & p
     rows = ev.filter(present).select(F.concat_ws("|", *parts).alias("key_value"), "seq", "op", "image",
                                      "source_position", "event_ts")
-    cur = latest_by_key(rows, ["key_value"], "seq").filter(F.col("op") != "d")
-    return cur.select("key_value", F.to_json("image").alias("image"), "op", "source_position", "event_ts")
+    return latest_by_key(rows, ["key_value"], "seq").filter(F.col("op") != "d")
+
+
+def entity_current_state(events: DataFrame, topic: str, key_fields: list[str]) -> DataFrame:
+    """Current state of any captured table, one row per key."""
+    return current_images(events, topic, key_fields).select(
+        "key_value", F.to_json("image").alias("image"), "op", "source_position", "event_ts")
+
+
+def customer_history(changes: DataFrame) -> DataFrame:
+    """Which name, segment, city and country a customer had from when to when.
+
+    ``changes`` holds accepted customer rows with ``seq``. They count in the order of their event
+    times, so a late one splits the period that it falls into; of several with one event time the
+    last to arrive counts. Neighbours with equal values form one period, and a delete one of its own.
+    """
+    values = ["hospital_name", "segment", "city", "country", "deleted"]
+    rows = latest_by_key(changes.select("customer_id", "event_ts", *values, "seq"), ["customer_id", "event_ts"], "seq")
+    in_time = Window.partitionBy("customer_id").orderBy("event_ts")
+    now = F.struct(*values)
+    starts = rows.withColumn("before", F.lag(now).over(in_time)).where(~F.col("before").eqNullSafe(now))
+    return starts.select("customer_id", F.col("event_ts").alias("valid_from"), F.lead("event_ts").over(in_time).alias("valid_to"), *values)
+
+
+def customer_event_activity(events: DataFrame, topic: str = spec.CDC_TOPIC_PREFIX + "mongo.engagement.customer_events") -> DataFrame:
+    """Engagement events per customer, week (from Monday, UTC) and type, each event counted once.
+
+    An event without a readable time of its own takes that of its latest change.
+    """
+    rows = current_images(events, topic, ["event_id"]).select(
+        J.get(F.col("image"), "event_ts").alias("sent"), "event_ts",
+        *[J.text(J.get(F.col("image"), c)).alias(c) for c in ("customer_id", "event_type")])
+    timed = add_time(rows, "sent", "own").withColumn("at", F.coalesce("own_instant", "event_ts"))
+    return timed.groupBy("customer_id", F.date_trunc("week", "at").cast("date").alias("week_start"), "event_type").agg(
+        F.count("*").alias("events"), F.max("at").alias("last_event_ts"))
+
+
+def supplier_product_coverage(suppliers: DataFrame, products: DataFrame, movement_net: DataFrame) -> DataFrame:
+    """Products and stock per supplier, with suppliers that have no product and products of unknown suppliers."""
+    stocked = products.where(~F.col("deleted")).select("product_id", "supplier_id").join(
+        movement_net.select("product_id", "net_units"), "product_id", "left")
+    per = stocked.groupBy("supplier_id").agg(
+        F.count("*").alias("products"), F.count_if(F.col("net_units") > 0).alias("products_in_stock"), F.sum("net_units").alias("net_units"))
+    known = suppliers.where(~F.col("deleted")).select("supplier_id", "supplier_name", "country", F.lit(True).alias("known_supplier"))
+    return known.join(per, "supplier_id", "full").select(
+        "supplier_id", "supplier_name", "country", F.coalesce("known_supplier", F.lit(False)).alias("known_supplier"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("products", "products_in_stock", "net_units")])
 
 
 def mask_personal_fields(customers: DataFrame, secret_key: str) -> DataFrame:

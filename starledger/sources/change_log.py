@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.sources.star import _hadoop_fs
+
 CHANGE_LOG_SCHEMA = (
     "topic string, partition int, offset bigint, key binary, value binary, "
     "timestamp timestamp, timestamp_type int"
@@ -48,7 +50,13 @@ def read_change_log(
         reader = spark.readStream.schema(CHANGE_LOG_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(path)
+        folder, _, name = path.rstrip("/").rpartition("/")
+        fs, p = _hadoop_fs(spark, path)
+        if fs.exists(p) and fs.getFileStatus(p).isFile():
+            # A stream reads folders, so a single file is picked out of its own.
+            df = reader.option("pathGlobFilter", name).parquet(folder)
+        else:
+            df = reader.parquet(path)
     else:
         df = spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path)
     return select_topics(df, topics, topic_prefix)

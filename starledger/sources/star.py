@@ -4,8 +4,8 @@ Layout: ``<root>/<table>/batch_id=<n>/<partition>=<v>/part-*.parquet``. Fact
 tables are partitioned by their day column (orders, payments, refunds) or by a
 hash bucket of their leading key (inventory by product, support by customer),
 so that day and key filters prune files. Each ingest run or micro-batch writes
-its own ``batch_id`` directory with dynamic partition overwrite, so rerunning a
-batch replaces exactly its own output.
+its own ``batch_id`` directory as a whole, so rerunning a batch, on less input
+too, replaces exactly its own output.
 
 Readers resolve a table to one row per primary key: the highest batch id wins,
 then the latest arrival within it. A table with a single batch is already
@@ -94,17 +94,16 @@ class StarStore:
         return cols
 
     def write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Writes one batch of resolved rows (table columns plus ``seq``)."""
+        """Writes one batch of resolved rows (table columns plus ``seq``), in place of all it held before."""
         part = PARTITIONS[table]
-        df = rows.withColumn("batch_id", F.lit(batch_id).cast("int"))
+        df = rows
         if part in _BUCKET_SOURCE:
             df = df.withColumn(part, bucket(F.col(_BUCKET_SOURCE[part])))
-        parts = ["batch_id"] + ([part] if part else [])
         if part:
             # Few files per partition value; adaptive execution splits a hot day or bucket.
             df = df.hint("rebalance", part)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*parts).parquet(self.path(table)))
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+           .partitionBy(*([part] if part else [])).parquet(f"{self.path(table)}/batch_id={batch_id}"))
 
     def own_batches(self, table: str) -> list[int]:
         return [b + self.batch_offset for b in list_batches(self.spark, self.path(table))]

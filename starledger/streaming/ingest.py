@@ -2,17 +2,17 @@
 
 ``readStream`` over the change log feeds ``foreachBatch``. Each micro-batch runs
 the batch pipeline on its own messages and writes everything under its batch id
-(serving tables, outcomes, dead letters and guardrail state) with dynamic
-partition overwrite, so a micro-batch that is replayed after a crash -- Spark
-re-runs the last uncommitted batch id with the same data -- rewrites exactly its
-own output and nothing is duplicated. The checkpoint commits progress only after
-those writes.
+(serving tables, outcomes, dead letters and guardrail state) in place of what that
+id held, so a micro-batch that is replayed after a crash -- Spark re-runs the last
+uncommitted batch id with the same data -- rewrites exactly its own output and
+nothing is duplicated. The checkpoint commits progress only after those writes.
 
 Guardrail state (each order item's last accepted version, order totals and known
-customers) is kept as keyed state tables, one version per batch id. A batch
-seeds its guardrails from the versions of *earlier* batch ids only, reduced with
-semi joins to the keys it touches, so a replayed batch gets the same verdicts
-and the state read per batch stays proportional to the batch, not the history.
+customers) is kept in keyed tables. A batch seeds its guardrails from the state
+before its own id, so a replayed batch gets the same verdicts, and reads only the
+buckets of the keys it touches, in a handful of files however many batches came
+before. How far each partition of the log was read is state too: only messages
+behind that mark can be redelivered copies, and only those are looked up.
 
 No row is ever dropped for arriving late: nothing here uses a watermark; a late
 event lands in its own business day like any other.
@@ -21,6 +21,8 @@ event lands in its own business day like any other.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +32,15 @@ from starledger.operators import guardrails as G
 from starledger.operators.upsert import latest_by_key
 from starledger.plans.ingest import OUTCOME_DDL, CdcPipeline, IngestResult, write_outcomes
 from starledger.sources.change_log import COORDINATES, distinct_messages, read_change_log, select_topics
-from starledger.sources.star import _hadoop_fs, path_exists
+from starledger.sources.keyed import KeyedTable
+from starledger.sources.star import _hadoop_fs
 
+# Each state table's columns, key and the column that tells which row is the latest.
 STATE_TABLES = {
-    "items": "order_item_id string, order_id string, gross_amount_cents bigint, batch_id int",
-    "orders": "order_id string, order_total_cents decimal(38,0), batch_id int",
-    "customers": "customer_id string, batch_id int",
+    "items": ("order_item_id string, order_id string, gross_amount_cents bigint, batch int", ["order_item_id"], "batch"),
+    "orders": ("order_id string, order_total_cents decimal(38,0), batch int", ["order_id"], "batch"),
+    "customers": ("customer_id string, batch int", ["customer_id"], "batch"),
+    "positions": ("topic string, partition int, last_offset bigint", ["topic", "partition"], "last_offset"),
 }
 
 
@@ -46,44 +51,31 @@ class StreamingIngest:
         self.out_root = out_root.rstrip("/")
         self.options = options or spec.IngestOptions()
 
-    def _state_path(self, name: str) -> str:
-        return f"{self.out_root}/_state/{name}"
-
-    def _state(self, spark: SparkSession, name: str, before: int) -> DataFrame:
-        path = self._state_path(name)
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], STATE_TABLES[name])
-        return spark.read.schema(STATE_TABLES[name]).parquet(path).filter(F.col("batch_id") < before)
-
-    def _write_state(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self._state_path(name)))
+    def state(self, spark: SparkSession, name: str) -> KeyedTable:
+        schema, key, order = STATE_TABLES[name]
+        return KeyedTable(spark, f"{self.out_root}/_state/{name}", schema, key, order)
 
     def _unseen(self, spark: SparkSession, messages: DataFrame, batch_id: int) -> DataFrame:
         """Drops messages an earlier batch already processed (redeliveries across batches)."""
-        path = f"{self.out_root}/outcomes"
-        if not path_exists(spark, path):
+        read = self.state(spark, "positions").rows(before=batch_id)
+        behind = messages.select(*COORDINATES).join(read, ["topic", "partition"]).where("offset <= last_offset")
+        # One row per partition of the log that sent an old offset.
+        spans = behind.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+        if not spans:
             return messages
-        done = spark.read.schema(OUTCOME_DDL).parquet(path).filter(F.col("batch_id") < batch_id) \
-                    .select(*COORDINATES)
-        # Offsets grow with time, so their range lets the scan skip most earlier files.
-        first, last = messages.agg(F.min("offset"), F.max("offset")).first()
-        if first is not None:
-            done = done.filter(F.col("offset").between(first, last))
-        return messages.join(done, COORDINATES, "left_anti")
+        done = spark.read.schema(OUTCOME_DDL).parquet(f"{self.out_root}/outcomes").where(F.col("batch_id") < batch_id)
+        inside = [(F.col("topic") == s.topic) & (F.col("partition") == s.partition) & F.col("offset").between(s.first, s.last)
+                  for s in spans]
+        return messages.join(done.where(reduce(or_, inside)).select(*COORDINATES), COORDINATES, "left_anti")
 
     def seed(self, spark: SparkSession, pipeline: CdcPipeline, batch_id: int) -> G.GuardSeed:
         lines = pipeline.accepted_lines
         pays = pipeline.validated[spec.FACT_PAYMENT]
-        items = latest_by_key(self._state(spark, "items", batch_id).join(
-            lines.select("order_item_id"), "order_item_id", "left_semi"), ["order_item_id"], "batch_id")
-        touched = lines.select("order_id").unionByName(items.select("order_id")) \
-                       .unionByName(pays.select("order_id")).distinct()
-        orders = latest_by_key(self._state(spark, "orders", batch_id).join(touched, "order_id", "left_semi"),
-                               ["order_id"], "batch_id")
-        customers = self._state(spark, "customers", batch_id).select("customer_id").join(
-            pays.select("customer_id"), "customer_id", "left_semi").distinct()
-        return G.GuardSeed(items.drop("batch_id"), orders.drop("batch_id"), customers)
+        items = self.state(spark, "items").rows(batch_id, lines.select("order_item_id"))
+        touched = lines.select("order_id").unionByName(items.select("order_id")).unionByName(pays.select("order_id"))
+        orders = self.state(spark, "orders").rows(batch_id, touched)
+        customers = self.state(spark, "customers").rows(batch_id, pays.select("customer_id"))
+        return G.GuardSeed(items.drop("batch"), orders.drop("batch"), customers.drop("batch"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -105,15 +97,14 @@ class StreamingIngest:
 
     def _update_state(self, pipeline: CdcPipeline, seed: G.GuardSeed, batch_id: int) -> None:
         lines = pipeline.accepted_lines
-        items = latest_by_key(lines.select("order_item_id", "order_id", "gross_amount_cents", "seq"),
-                              ["order_item_id"], "seq").drop("seq")
-        self._write_state(items, "items", batch_id)
+        items = latest_by_key(lines.select("order_item_id", "order_id", "gross_amount_cents", "seq"), ["order_item_id"], "seq")
         totals = G.order_running_totals(lines, None, seed).filter(F.col("kind") != "base")
         orders = totals.groupBy("order_id").agg(
             F.max_by("running_total", "seq").cast(G.MONEY).alias("order_total_cents"))
-        self._write_state(orders, "orders", batch_id)
         known = G.known_customers(pipeline.accepted_customers, lines).select("customer_id")
-        self._write_state(known, "customers", batch_id)
+        positions = pipeline.messages.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
+        for name, rows in (("items", items), ("orders", orders), ("customers", known), ("positions", positions)):
+            self.state(pipeline.spark, name).upsert(rows.withColumn("batch", F.lit(batch_id)), batch_id)
 
     def result(self, spark: SparkSession) -> IngestResult:
         return IngestResult(spark, self.out_root)

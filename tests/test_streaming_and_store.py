@@ -135,3 +135,34 @@ def test_current_state_over_two_runs_equals_the_whole_log(spark, sf001, tmp_root
         got = sorted(tuple(r) for r in read_star_current(layered.store, t).collect())
         want = sorted(tuple(r) for r in read_star_current(whole.store, t).collect())
         assert got == want, t
+
+
+def test_state_files_read_by_a_batch_stay_few(spark, tmp_root):
+    b = LogBuilder()
+    sink, read, verdicts = StreamingIngest(f"{tmp_root}/out"), [], {}
+    done = b.frame(spark)
+    for batch in range(9):
+        b.add("order_items", envelope("order_items", order_item(f"i-{batch}", f"o-{batch % 3}", quantity=1, price=100), lsn=batch))
+        key = b.add("payments", envelope("payments", payment(f"p-{batch}", f"o-{batch % 3}", amount=100 * (batch // 3 + 1)), pos=batch))
+        verdicts[key] = "written"
+        now = b.frame(spark)
+        # Every batch also brings back a message of an earlier one.
+        sink.process(now.subtract(done).union(now.limit(1)), batch)
+        done = now
+        keys = spark.createDataFrame([("o-0",)], "order_id string")
+        read.append(len(sink.state(spark, "orders").rows(keys=keys).inputFiles()))
+    assert max(read[4:]) <= 4
+    out = sink.result(spark).outcomes().collect()
+    assert len(out) == 18 and {(r.topic, r.partition, r.offset): r.result for r in out if r.topic.endswith("payments")} == verdicts
+
+
+def test_a_batch_written_again_with_less_input_keeps_nothing_else(spark, tmp_root):
+    b = LogBuilder()
+    for day in (1, 2, 3):
+        b.add("order_items", envelope("order_items", order_item(f"i-{day}", "o-1", ordered_at=f"2024-03-0{day}T10:00:00Z"), lsn=day))
+    log = b.frame(spark)
+    log.coalesce(1).write.parquet(f"{tmp_root}/log")
+    for n in (None, 1):
+        result = bounded_ingest(spark, f"{tmp_root}/log", f"{tmp_root}/out", max_messages=n)
+    assert [str(r.order_day) for r in result.star(spec.FACT_ORDER_LINE).collect()] == ["2024-03-01"]
+    assert result.outcomes().count() == 1
