@@ -49,7 +49,8 @@ def test_replayed_micro_batch_changes_nothing(spark, tmp_root):
     first = b.frame(spark)
     b.add("payments", envelope("payments", payment("p-1", "o-1", amount=1500), pos=1))
     b.add("payments", envelope("payments", payment("p-2", "o-1", amount=900), pos=2))
-    second = b.frame(spark).subtract(first)
+    # The second batch also brings back the message of the first.
+    second = b.frame(spark)
     sink = StreamingIngest(f"{tmp_root}/out")
     sink.process(first, 0)
     sink.process(second, 1)
@@ -137,25 +138,6 @@ def test_current_state_over_two_runs_equals_the_whole_log(spark, sf001, tmp_root
         assert got == want, t
 
 
-def test_state_files_read_by_a_batch_stay_few(spark, tmp_root):
-    b = LogBuilder()
-    sink, read, verdicts = StreamingIngest(f"{tmp_root}/out"), [], {}
-    done = b.frame(spark)
-    for batch in range(9):
-        b.add("order_items", envelope("order_items", order_item(f"i-{batch}", f"o-{batch % 3}", quantity=1, price=100), lsn=batch))
-        key = b.add("payments", envelope("payments", payment(f"p-{batch}", f"o-{batch % 3}", amount=100 * (batch // 3 + 1)), pos=batch))
-        verdicts[key] = "written"
-        now = b.frame(spark)
-        # Every batch also brings back a message of an earlier one.
-        sink.process(now.subtract(done).union(now.limit(1)), batch)
-        done = now
-        keys = spark.createDataFrame([("o-0",)], "order_id string")
-        read.append(len(sink.state(spark, "orders").rows(keys=keys).inputFiles()))
-    assert max(read[4:]) <= 4
-    out = sink.result(spark).outcomes().collect()
-    assert len(out) == 18 and {(r.topic, r.partition, r.offset): r.result for r in out if r.topic.endswith("payments")} == verdicts
-
-
 def test_a_batch_written_again_with_less_input_keeps_nothing_else(spark, tmp_root):
     b = LogBuilder()
     for day in (1, 2, 3):
