@@ -14,25 +14,86 @@ from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass, field
 
-# Fields of each captured table. ``!`` must be in the image, ``*`` must not be blank, ``+`` not
-# blank unless deleted. Numbers name their size and least value, choices list their values, and
-# days and times name the fields they are read from.
+
+@dataclass
+class Rule:
+    """What a field of a row image must satisfy.
+
+    It may have to be ``sent``, and ``filled`` always or while the row is active. A number fits
+    into ``bits`` and is no smaller than ``least``. A ``time`` may be given ``instead`` by another field.
+    """
+
+    name: str
+    sent: bool = False
+    filled: str = ""
+    time: bool = False
+    instead: list[str] = field(default_factory=list)
+    bits: int = 0
+    least: int = 0
+    choices: list[str] = field(default_factory=list)
+
+
 RULES = {
-    "customers": ("dim_customer_by_id", "!*customer_id +hospital_name +segment +city +country"),
-    "products": ("dim_product_by_id", "!*product_id +sku +product_name +product_category +supplier_id"),
-    "order_items": ("fact_order_line_by_day", """!*order_id !*order_item_id *customer_id !*product_id
-        *channel=portal,edi,sales_rep !quantity:31:1 !unit_price_cents:63:0
-        *order_status=confirmed,allocated,shipped,backordered @ordered_at"""),
-    "payments": ("fact_payment_by_day", """!*payment_id !*invoice_id *order_id *customer_id
-        *payment_status=captured,failed,pending *payment_method=card,wire,insurance !amount_cents:63:0 @paid_at|updated_at"""),
-    "refunds": ("fact_refund_by_day", """!*refund_id !*payment_id
-        *refund_reason=duplicate_charge,returned_goods,contract_adjustment !amount_cents:63:0 @refunded_at|updated_at"""),
-    "stock_movements": ("fact_inventory_movement_by_product", """!*product_id !*movement_id !*warehouse_id
-        *movement_type=receipt,shipment,adjustment_in,adjustment_out !quantity:31:1 @movement_ts"""),
-    "support_tickets": ("fact_support_case_by_customer", """!*customer_id !*ticket_id *priority=low,medium,high,critical
-        *status=open,waiting_customer,resolved @opened_at @sla_due_at @closed_at"""),
+    "customers": ("dim_customer_by_id", [
+        Rule("customer_id", sent=True, filled="always"),
+        Rule("hospital_name", filled="active"),
+        Rule("segment", filled="active"),
+        Rule("city", filled="active"),
+        Rule("country", filled="active"),
+    ]),
+    "products": ("dim_product_by_id", [
+        Rule("product_id", sent=True, filled="always"),
+        Rule("sku", filled="active"),
+        Rule("product_name", filled="active"),
+        Rule("product_category", filled="active"),
+        Rule("supplier_id", filled="active"),
+    ]),
+    "order_items": ("fact_order_line_by_day", [
+        Rule("order_id", sent=True, filled="always"),
+        Rule("order_item_id", sent=True, filled="always"),
+        Rule("customer_id", filled="always"),
+        Rule("product_id", sent=True, filled="always"),
+        Rule("channel", filled="always", choices=["portal", "edi", "sales_rep"]),
+        Rule("quantity", sent=True, bits=31, least=1),
+        Rule("unit_price_cents", sent=True, bits=63, least=0),
+        Rule("order_status", filled="always", choices=["confirmed", "allocated", "shipped", "backordered"]),
+        Rule("ordered_at", time=True),
+    ]),
+    "payments": ("fact_payment_by_day", [
+        Rule("payment_id", sent=True, filled="always"),
+        Rule("invoice_id", sent=True, filled="always"),
+        Rule("order_id", filled="always"),
+        Rule("customer_id", filled="always"),
+        Rule("payment_status", filled="always", choices=["captured", "failed", "pending"]),
+        Rule("payment_method", filled="always", choices=["card", "wire", "insurance"]),
+        Rule("amount_cents", sent=True, bits=63, least=0),
+        Rule("paid_at", time=True, instead=["updated_at"]),
+    ]),
+    "refunds": ("fact_refund_by_day", [
+        Rule("refund_id", sent=True, filled="always"),
+        Rule("payment_id", sent=True, filled="always"),
+        Rule("refund_reason", filled="always", choices=["duplicate_charge", "returned_goods", "contract_adjustment"]),
+        Rule("amount_cents", sent=True, bits=63, least=0),
+        Rule("refunded_at", time=True, instead=["updated_at"]),
+    ]),
+    "stock_movements": ("fact_inventory_movement_by_product", [
+        Rule("product_id", sent=True, filled="always"),
+        Rule("movement_id", sent=True, filled="always"),
+        Rule("warehouse_id", sent=True, filled="always"),
+        Rule("movement_type", filled="always", choices=["receipt", "shipment", "adjustment_in", "adjustment_out"]),
+        Rule("quantity", sent=True, bits=31, least=1),
+        Rule("movement_ts", time=True),
+    ]),
+    "support_tickets": ("fact_support_case_by_customer", [
+        Rule("customer_id", sent=True, filled="always"),
+        Rule("ticket_id", sent=True, filled="always"),
+        Rule("priority", filled="always", choices=["low", "medium", "high", "critical"]),
+        Rule("status", filled="always", choices=["open", "waiting_customer", "resolved"]),
+        Rule("opened_at", time=True),
+        Rule("sla_due_at", time=True),
+        Rule("closed_at", time=True),
+    ]),
 }
-RULE = re.compile(r"(!?)([*+]?)(@?)([\w|]+)(?::(\d+):(\d))?(?:=(\S+))?")
 CODES = ("required_field_missing", "non_positive_number", "negative_number", "unknown_enum_value",
          "payment_amount_exceeds_configured_max")
 TIME = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)?)?", re.ASCII)
@@ -138,22 +199,21 @@ def judge_alone(value: bytes | None) -> Verdict:
             raise Unreadable("map")
         row, found = {}, []
         deleted = op == "d" and table.startswith("dim_")
-        for must, filled, time, names, bits, least, choices in map(lambda r: RULE.fullmatch(r).groups(), rules.split()):
-            first, *others = names.split("|")
-            if must and first not in image:
+        for rule in rules:
+            if rule.sent and rule.name not in image:
                 raise Unreadable("map")
-            given = image.get(first) or next((image.get(o) for o in others), image.get(first))
-            if time:
+            given = image.get(rule.name) or next((image.get(o) for o in rule.instead), image.get(rule.name))
+            if rule.time:
                 check_time(given)
-            elif bits:
-                row[first] = number(given, int(bits))
-                if row[first] < int(least):
-                    found.append(CODES[1] if least == "1" else CODES[2])
+            elif rule.bits:
+                row[rule.name] = number(given, rule.bits)
+                if row[rule.name] < rule.least:
+                    found.append(CODES[1] if rule.least == 1 else CODES[2])
             else:
-                row[first] = shown(given)
-                if is_blank(row[first]):
-                    found += [CODES[0]] * (filled == "*" or filled == "+" and not deleted)
-                elif choices and row[first] not in choices.split(","):
+                row[rule.name] = shown(given)
+                if is_blank(row[rule.name]):
+                    found += [CODES[0]] * (rule.filled == "always" or rule.filled == "active" and not deleted)
+                elif rule.choices and row[rule.name] not in rule.choices:
                     found.append(CODES[3])
         if name == "order_items":
             row["worth"] = number(row["quantity"] * row["unit_price_cents"], 63)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starledger import spec
 from starledger.operators.audit import schema_drift_audit
 from starledger.plans import billing as B
+from starledger.plans import dashboard as Q
 from starledger.plans import insights as I
 from starledger.plans.ingest import CdcPipeline, IngestResult, run_batch_ingest
 from starledger.plans.retry import retry_dead_letters
@@ -125,3 +126,21 @@ def test_payments_that_overtook_their_order_lines_are_recovered(spark, tmp_root)
         assert [r.payment_id for r in layered.star(spec.FACT_PAYMENT).collect()] == ["p-1"]
         assert {(r.topic, r.partition, r.offset) for r in layered.dead_letters().collect()} == {large, broken}
     assert result.dead_letters().count() == 3
+
+
+def test_open_amounts_of_orders(spark):
+    day, at = dt.date(2026, 4, 1), dt.datetime(2026, 4, 1)
+    lines = spark.createDataFrame(
+        [("paid", "a", day, 300, at), ("paid", "a", day + dt.timedelta(2), 200, at), ("two buyers", "a", day, 50, at),
+         ("two buyers", "b", day, 70, at), ("unpaid", None, day, HUGE, at), ("unpaid", None, day, HUGE, at)],
+        "order_id string, customer_id string, order_day date, gross_amount_cents bigint, event_ts timestamp")
+    later = at + dt.timedelta(hours=1)
+    payments = spark.createDataFrame(
+        [("paid", "a", day, "captured", 450, later), ("paid", "a", day, "captured", 100, at), ("paid", "a", day, "failed", 9, at),
+         ("two buyers", "c", day, "pending", 40, at), ("no lines", "a", day, "captured", 1, at)],
+        "order_id string, customer_id string, payment_day date, payment_status string, amount_cents bigint, event_ts timestamp")
+    assert _rows(Q.order_to_cash(lines, payments)) == sorted([
+        ("paid", "a", day, day, 5.0, 5.5, 0.09, -0.5, later), ("two buyers", "a", day, day, 0.5, 0.0, 0.0, 0.5, at),
+        ("two buyers", "b", day, day, 0.7, 0.0, 0.0, 0.7, at), ("unpaid", None, day, None, 2 * HUGE / 100, None, None, 2 * HUGE / 100, at)], key=repr)
+    periods = {r.period: r.gross_revenue for r in I.revenue_by_period(lines.withColumn("quantity", F.lit(1)), F.lit(day)).collect()}
+    assert periods == {name: (2 * HUGE + 420) / 100 for name in ("day", "week", "month")}
