@@ -4,7 +4,7 @@
 outcome per message (written, skipped or dead-lettered) and the rows of the
 seven serving tables. Every stage is a DataFrame; nothing is collected.
 
-Shuffles, in order: the coordinates (copies count once), the order-item and
+Shuffles, in order: the coordinates alone (copies count once), the order-item and
 order windows of the guardrails (payments and order lines only), and the
 primary keys of the serving tables. Decoding, mapping and validation are narrow.
 """
@@ -24,14 +24,13 @@ from starledger.operators import mapping as M
 from starledger.operators import outcomes as O
 from starledger.operators import validation as V
 from starledger.operators.upsert import latest_by_key
-from starledger.sources.change_log import COORDINATES, distinct_messages, select_topics
+from starledger.sources.change_log import COORDINATES, SEQ_TYPE, distinct_messages, first_messages, select_topics
 from starledger.sources.star import StarStore, list_batches, path_exists
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "seq", "timestamp", "key", "value",
                    "op", "source_position", "event_ts", "target_table"]
 
-SEQ_DDL = "struct<ts:timestamp,topic:string,partition:int,offset:bigint>"
-OUTCOME_DDL = (f"topic string, partition int, offset bigint, seq {SEQ_DDL}, timestamp timestamp, result string, "
+OUTCOME_DDL = (f"topic string, partition int, offset bigint, seq {SEQ_TYPE}, timestamp timestamp, result string, "
                f"stage string, target_table string, issues array<{V.ISSUE_TYPE}>, issue_codes array<string>, "
                f"batch_id int")
 DEAD_LETTER_DDL = (f"topic string, partition int, offset bigint, key string, value string, stage string, "
@@ -55,14 +54,15 @@ class CdcPipeline:
                  seed: G.GuardSeed | None = None) -> None:
         self.options = options or spec.IngestOptions()
         self.seed = seed
-        if messages is None:
-            messages = distinct_messages(select_topics(log, topic_prefix=self.options.topic_prefix))
-        self.messages = messages
-        self.work_dir = work_dir or session.work_path(messages.sparkSession, "ingest")
+        self.log = log
+        if messages is not None:
+            self.messages = messages
+        self.spark: SparkSession = (log if messages is None else messages).sparkSession
+        self.work_dir = work_dir or session.work_path(self.spark, "ingest")
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.messages.sparkSession
+    @cached_property
+    def messages(self) -> DataFrame:
+        return distinct_messages(select_topics(self.log, topic_prefix=self.options.topic_prefix))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -325,7 +325,7 @@ def replay_topics(log: DataFrame, out_root: str, topics: list[str], max_messages
         raise ValueError("a replay needs at least one topic")
     messages = distinct_messages(select_topics(log, topics=topics))
     if max_messages is not None:
-        messages = messages.orderBy("seq").limit(max_messages)
+        messages = first_messages(messages, max_messages)
     result = IngestResult(log.sparkSession, out_root, base=base)
     batch_id = result.store.next_batch_id()
     run_batch_ingest(None, out_root, options, batch_id=batch_id, messages=messages, base=base)

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.session import work_path
 from starledger.sources.star import _hadoop_fs
 
 CHANGE_LOG_SCHEMA = (
@@ -21,6 +22,10 @@ CHANGE_LOG_SCHEMA = (
 )
 
 COORDINATES = ["topic", "partition", "offset"]
+SEQ_TYPE = "struct<ts:timestamp,topic:string,partition:int,offset:bigint>"
+
+#: Redelivered copies whose places in the files are sent to every executor, some 100 bytes each.
+MOST_COPIES = 1_000_000
 
 
 def arrival_order() -> Column:
@@ -74,12 +79,50 @@ def select_topics(df: DataFrame, topics: Iterable[str] | None = None,
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message: redelivered copies (equal coordinates) count once.
 
-    Copies are byte-identical, so any one of them may stand for the message.
-    This is the single full shuffle of the log, keyed on the coordinates.
+    Copies are byte-identical, so any one of them may stand for the message. Over files,
+    copies are found from the coordinates alone and left out where they stand, so payloads
+    are neither shuffled nor sorted. Other input, such as a micro-batch, and a log with
+    more than ``MOST_COPIES`` copies is grouped by coordinates as it is.
     """
+    if log.inputFiles():
+        place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        places = log.select(*COORDINATES, place.alias("place")).groupBy(*COORDINATES).agg(
+            F.collect_list("place").alias("places")).where(F.size("places") > 1)
+        path = work_path(log.sparkSession, "message-copies")
+        places.select(F.explode(F.expr("slice(array_sort(places), 2, size(places) - 1)")).alias("copy")).select(
+            "copy.*").write.parquet(path)
+        copies = log.sparkSession.read.schema("file string, row bigint").parquet(path)
+        if copies.count() <= MOST_COPIES:
+            placed = log.select("*", place.alias("place"))
+            once = placed.join(F.broadcast(copies), (F.col("place.file") == F.col("file")) & (F.col("place.row") == F.col("row")),
+                               "left_anti")
+            return once.drop("place").withColumn("seq", arrival_order())
     return log.dropDuplicates(COORDINATES).withColumn("seq", arrival_order())
 
 
+def first_messages(messages: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` of distinct ``messages`` in arrival order.
+
+    Arrival positions are sorted in parts over all tasks; the parts' sizes tell in which one the
+    last wanted position stands. Whole messages stay where they are and are only filtered.
+    """
+    if n <= 0:
+        return messages.limit(0)
+    spark, path = messages.sparkSession, work_path(messages.sparkSession, "arrivals")
+    # An id's high bits number the sorted part, its low 33 bits the position in it.
+    messages.select("seq").repartitionByRange("seq").sortWithinPartitions("seq").select(
+        "seq", F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    arrivals = spark.read.schema(f"seq {SEQ_TYPE}, id bigint").parquet(path)
+    part = F.shiftright("id", 33)
+    before = 0
+    for row in arrivals.groupBy(part.alias("part")).count().orderBy("part").collect():
+        if before + row["count"] >= n:
+            last = arrivals.where(F.col("id") == (row.part << 33) + n - before - 1).select("seq")
+            return messages.where(F.col("seq") <= last.scalar())
+        before += row["count"]
+    return messages
+
+
 def read_kafka_change_log(spark: SparkSession, options: dict[str, str], streaming: bool = False) -> DataFrame:
     """Reads the change log straight from Kafka (requires the Spark Kafka connector).
 

@@ -31,7 +31,7 @@ from starledger import session, spec
 from starledger.operators import guardrails as G
 from starledger.operators.upsert import latest_by_key
 from starledger.plans.ingest import OUTCOME_DDL, CdcPipeline, IngestResult, write_outcomes
-from starledger.sources.change_log import COORDINATES, distinct_messages, read_change_log, select_topics
+from starledger.sources.change_log import COORDINATES, distinct_messages, first_messages, read_change_log, select_topics
 from starledger.sources.keyed import KeyedTable
 from starledger.sources.star import _hadoop_fs
 
@@ -142,7 +142,7 @@ def bounded_ingest(spark: SparkSession, log_path: str, out_root: str, max_messag
     """Processes at most ``max_messages`` messages (all available when None), then stops.
 
     The first ``max_messages`` distinct messages in arrival order are taken
-    exactly -- a top-k on the arrival order -- and run as one batch with empty
+    exactly, and run as one batch with empty
     guardrail state; no later message influences any verdict.
     """
     from starledger.plans.ingest import run_batch_ingest
@@ -152,5 +152,5 @@ def bounded_ingest(spark: SparkSession, log_path: str, out_root: str, max_messag
     log = read_change_log(spark, log_path)
     messages = distinct_messages(select_topics(log, topic_prefix=options.topic_prefix))
     if max_messages is not None:
-        messages = messages.orderBy("seq").limit(max_messages)
+        messages = first_messages(messages, max_messages)
     return run_batch_ingest(None, out_root, options, batch_id=0, messages=messages)
