@@ -7,6 +7,7 @@ returns a DataFrame; all but the last return the columns of the documents they w
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.llm import exact_dedup, quality_classifier, queries, simhash_dedup, source_mixing
 from starledger.llm.work import materialise
@@ -35,8 +36,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of text in the training sequences."""
-    return queries.packed(docs)
+    """The place of every piece of text in the training sequences, which follow the mix.
+
+    Spark numbers the files of the written mix in its order and reads them in any order, so a
+    document's place is taken from its file and its row there.
+    """
+    if not docs.inputFiles():
+        return queries.packed(docs)
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    return queries.packed(docs, F.shiftleft(file, 26) + F.col("_metadata.row_index"))
 
 
 STAGES = [

@@ -15,12 +15,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Splits text into the pieces whose bytes the byte-level vocabulary merges.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 OPEN_SEQUENCES = 8192
 WINDOW_PIECES = 16384
+#: Sequences that one run of documents may fill, as a power of two.
+RUN_BITS = 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, ids binary, sequence_id long, offset long"
 
 
@@ -77,13 +80,17 @@ class OpenSequences:
         return sequence, self.size - space
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2, place: Column | None = None) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, ids, sequence_id, offset``.
 
     ``ids`` holds the piece's token ids as little-endian 32-bit integers. A document is its
     text's ids and ``end_id``; one longer than ``size`` is cut so that only its first piece is
     shorter than ``size``. A null or empty text is the end id alone. ``tokenizer`` is the path
     of a byte-level BPE file that every executor can read. Repeated rows are packed each.
+
+    ``place`` numbers the documents in the order in which they stand in ``docs``, below 2 ** 43.
+    Each run of consecutive places then has sequences of its own, and they are numbered in the order
+    of the runs. Without it, a task packs all that it reads together.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
         # Each task numbers its sequences in a range of its own.
         bins = OpenSequences(size, OPEN_SEQUENCES, TaskContext.get().partitionId() << 36)
         waiting: list[tuple] = []
+        expected = None
 
         def placed() -> pa.RecordBatch:
             waiting.sort(key=lambda p: -len(p[3]))
@@ -102,7 +110,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
                 ["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc_id, text, at in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                if at is not None:
+                    if at != expected:
+                        if waiting:
+                            yield placed()
+                        bins = OpenSequences(size, OPEN_SEQUENCES, at << RUN_BITS)
+                    expected = at + 1
                 ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % size + 1, len(ids) + 1, size)):
@@ -113,4 +127,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
         if waiting:
             yield placed()
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
+    place = F.lit(None) if place is None else place
+    return docs.select("doc_id", "text", place.cast("long").alias("place")).mapInArrow(pack, PIECE_SCHEMA)

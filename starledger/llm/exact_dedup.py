@@ -2,7 +2,7 @@
 
 Tasks send each owner of a fingerprint range their sorted, compressed fingerprints and get a
 bitmap of those that others hold too. Only documents behind a set bit are suspects, and only
-suspects have their texts shuffled, where equal bytes make a group.
+suspects (and a few others) have their texts shuffled, where equal bytes make a group.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.work import materialise, row_key, rows_by_key
+from starledger.llm.work import drop_rows, materialise, row_key, split_by_id
 
 #: Fingerprints that one owner compares at once, on average.
 OWNED = 250_000
@@ -124,10 +124,9 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
                           .mapInArrow(_send(owners), PARCEL), "parcels")
     marks = parcels.select("owner", "parcel", "n", "low_bits", "code").groupBy("owner").applyInPandas(
         _mark, "owner int, parcel long, bitmap binary")
-    suspects = parcels.select("owner", "parcel", "doc_ids", "copies", "n").join(marks, ["owner", "parcel"]).select(
-        "doc_ids", "copies", "n", "bitmap").mapInArrow(_suspects, "doc_id long").distinct().select(
-        F.col("doc_id").alias("suspect"))
-    texts = docs.select("doc_id", "text").join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
+    suspects = materialise(parcels.select("owner", "parcel", "doc_ids", "copies", "n").join(marks, ["owner", "parcel"]).select(
+        "doc_ids", "copies", "n", "bitmap").mapInArrow(_suspects, "doc_id long"), "suspects")
+    texts, _ = split_by_id(docs.select("doc_id", "text"), suspects)
     groups = texts.groupBy(normalised(F.col("text")).alias("text")).agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("rows")).where("rows > 1").select(
         F.sha2("text", 256).alias("text_sha256"), "first_id", "rows")
@@ -142,5 +141,6 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows are judged by their own text, also where a doc_id repeats.
     """
-    gone = find_duplicates(docs).where("not kept").select(row_key(F.col("text_sha256")).alias("key"))
-    return rows_by_key(docs, row_key(F.sha2(normalised(F.col("text")), 256)), gone, "left_anti")
+    judged = find_duplicates(docs).where("group_size > 1").select(
+        "doc_id", row_key(F.col("text_sha256")).alias("key"), F.col("kept").alias("stays"))
+    return drop_rows(docs, row_key(F.sha2(normalised(F.col("text")), 256)), materialise(judged, "copies"))

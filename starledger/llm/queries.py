@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm import (
@@ -57,10 +57,10 @@ def drop_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.drop_repeated_passages(read(spark, sf_dir, "documents"))
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, place: Column | None = None) -> DataFrame:
     """The place of every piece of ``docs`` in the training sequences, with a checksum of its ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return best_fit_packing.pack_documents(docs, tokenizer, SEQUENCE_TOKENS).select(
+    return best_fit_packing.pack_documents(docs, tokenizer, SEQUENCE_TOKENS, place=place).select(
         "doc_id", "piece", "start", F.expr("octet_length(ids) div 4").cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starledger.llm.components import connected_components
-from starledger.llm.work import materialise, row_key, rows_by_key, runs_by_key
+from starledger.llm.work import drop_rows, materialise, row_key, runs_by_key
 
 SEED = 42
 #: Code lengths in each part. 3, 7 and 15 are perfect Hamming codes; at length 1 both words are anchors.
@@ -198,6 +198,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     only if no row of its group has one.
     """
     key = row_key(F.sha2("text", 256))
-    found = _grouped(docs, ["doc_id", key.alias("key")], shingle, distance)
+    found = materialise(_grouped(docs, ["doc_id", key.alias("key")], shingle, distance).select("doc_id", "key", "component"), "grouped")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
-    return rows_by_key(docs, key, found.groupBy("component").agg(first.alias("first")).select("first.key"), "left_semi")
+    groups = materialise(found.groupBy("component").agg(F.count("*").alias("n"), first.alias("first")).where("n > 1").select(
+        "component", F.col("first.key").alias("first")), "groups")
+    judged = found.join(groups, "component").select("doc_id", "key", (F.col("key") == F.col("first")).alias("stays"))
+    return drop_rows(docs, key, materialise(judged, "near_copies"))

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from starledger.session import work_path
 
+#: Bits of one page of a bitmap, and the most pages that are sent to executors (16 MB).
+PAGE_BITS = 32768
+MOST_PAGES = 4096
+
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` under the shared checkpoint folder and returns the written table.
@@ -27,10 +31,32 @@ def row_key(digest: Column) -> Column:
     return F.concat_ws(" ", F.col("doc_id").cast("string"), digest)
 
 
-def rows_by_key(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """One row of ``docs`` for each ``key`` that is (``left_semi``) or isn't (``left_anti``) in ``keys(key)``."""
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"])
-    return rows.join(keys, "key", how).select("row.*")
+def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose doc_id is in ``ids(doc_id)``, with a few others, and the rows that are left.
+
+    A bitmap of hashed ids goes to every executor, so no row is shuffled. The bitmap takes 16 bits
+    an id but never more than ``MOST_PAGES`` pages; with more ids, more of the others join the first part.
+    """
+    pages = min(MOST_PAGES, ids.count() * 16 // PAGE_BITS + 1)
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(pages * PAGE_BITS))
+    page, place = F.floor(bit / PAGE_BITS), bit % PAGE_BITS
+    bitmap = F.broadcast(ids.select(page.alias("page"), place.alias("place")).groupBy("page").agg(
+        F.bitmap_construct_agg("place").alias("bits")))
+    looked_up = docs.select(F.struct("*").alias("row"), page.alias("page"), place.alias("place")).join(bitmap, "page", "left")
+    byte = F.conv(F.hex(F.expr("substring(bits, int(place div 8) + 1, 1)")), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (F.col("place") % 8).cast("int")) == 1, F.lit(False))
+    return looked_up.where(found).select("row.*"), looked_up.where(~found).select("row.*")
+
+
+def drop_rows(docs: DataFrame, key: Column, judged: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``judged(doc_id, key, stays)`` turns down, and one row for each key that stays.
+
+    Only rows whose doc_id was judged are shuffled.
+    """
+    touched, others = split_by_id(docs, judged.select("doc_id"))
+    gone = judged.where("not stays").select("key")
+    rows = touched.select(F.struct("*").alias("row"), key.alias("key")).join(gone, "key", "left_anti")
+    return others.union(rows.dropDuplicates(["key"]).select("row.*"))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
