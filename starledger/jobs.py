@@ -483,6 +483,25 @@ def invoice_aging(spark: SparkSession, sf_dir: str, as_of: Column | None = None)
     return B.invoice_aging(B.current_invoices(b.pipeline.events), cash, as_of)
 
 
+def stock_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.trends import stock_ledger as q
+
+    return q(_current(build(spark, sf_dir), spec.FACT_INVENTORY))
+
+
+def sales_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.trends import sales_cube as q
+
+    b = build(spark, sf_dir)
+    return q(_current(b, spec.FACT_ORDER_LINE), b.star(spec.DIM_CUSTOMER), b.star(spec.DIM_PRODUCT))
+
+
+def lost_change_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.operators.audit import lost_change_audit as audit
+
+    return audit(build(spark, sf_dir).pipeline.messages)
+
+
 def schema_drift_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     from starledger.operators.audit import schema_drift_audit as audit
 
@@ -555,6 +574,15 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return q(log, read_table(spark, table_path(sf_dir, "consumer_commits"), "consumer_commits"))
 
 
+def delivery_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from starledger.plans.monitoring import delivery_delay as q
+    from starledger.sources.change_log import distinct_messages
+
+    session.prepare(spark)
+    log = read_change_log(spark, table_path(sf_dir, "change_log"))
+    return q(distinct_messages(log), read_table(spark, table_path(sf_dir, "consumer_commits"), "consumer_commits"))
+
+
 # --- Legacy notebook jobs --------------------------------------------------------------------
 
 def flatten_changes(spark: SparkSession, sf_dir: str, topic: str = "legacy.hospital.public.his_drugs",

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger import spec
 from starledger.functions import json as J
+from starledger.operators.decode import decode_events, document
 from starledger.operators.repair import current_images
 
 MAX_BROADCAST_CONTRACTS = 10_000
@@ -177,8 +178,6 @@ ENVELOPE_FIELDS = ("before", "after", "op", "source", "ts_ms")
 def audit_event_contracts(messages: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each change event against its source contract: envelope, source, key and after fields,
     allowed operations and topic prefix."""
-    from starledger.operators.decode import document
-
     text = F.col("value").cast("string")
     root = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
     ev = messages.filter(F.col("value").isNotNull()).select(
@@ -322,3 +321,28 @@ def schema_drift_audit(events: DataFrame, contracts: DataFrame) -> DataFrame:
         named, ["data_collection", "field"], "left").select(
         "topic", "field", F.coalesce("json_type", F.lit("null")).alias("json_type"), "images", "first_seen", "last_seen",
         F.coalesce("in_contract", F.lit(False)).alias("in_contract"))
+
+
+def lost_change_audit(messages: DataFrame) -> DataFrame:
+    """Changes that don't follow from the last known state of their source row.
+
+    A row is what its topic and key name; messages without a key are left out. ``missing_row``: a
+    change of a row that was never created or is deleted. ``missing_delete``: a row is created again.
+    ``missing_change``: the row looked different before this message than after the previous one.
+    Rows are followed by digests of their images, so no image is shuffled.
+    """
+    def digest(image: str) -> Column:
+        return F.when(~F.coalesce(F.is_variant_null(image), F.lit(True)), F.sha2(F.to_json(image), 256))
+
+    events = decode_events(messages.where("key is not null"), both_images=True).where(
+        "status = 'ok' or (status = 'skipped' and op = 'd')")
+    changes = events.select("topic", "partition", "offset", "seq", "key", "op", digest("before").alias("before"), digest("after").alias("after"))
+    previous = F.lag(F.struct("partition", "offset", F.when(F.col("op") != "d", F.col("after")).alias("state"))).over(
+        Window.partitionBy("topic", "key").orderBy("seq"))
+    state, op = F.col("previous.state"), F.col("op")
+    found = (F.when(state.isNull() & F.when(op == "r", F.col("previous").isNotNull()).otherwise(op != "c"), "missing_row")
+             .when(state.isNotNull() & (op == "c"), "missing_delete")
+             .when(state != F.when(op == "r", F.col("after")).otherwise(F.col("before")), "missing_change"))
+    return changes.withColumn("previous", previous).withColumn("finding", found).where("finding is not null").select(
+        "topic", "partition", "offset", "op", "finding", F.col("previous.partition").alias("previous_partition"),
+        F.col("previous.offset").alias("previous_offset"))

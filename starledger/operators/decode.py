@@ -53,13 +53,14 @@ def route(source_table: Column, routes: dict[str, str] | None = None) -> Column:
     return F.element_at(lookup, source_table)
 
 
-def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) -> DataFrame:
+def decode_events(messages: DataFrame, routes: dict[str, str] | None = None, both_images: bool = False) -> DataFrame:
     """Adds the decoded fields to each message.
 
     Added columns: ``status`` (ok, skipped, error), ``error`` (text for errors),
     ``source_table``, ``database``, ``op``, ``source_position``, ``event_ts``,
     ``image`` (variant), ``target_table``, ``capture_ms``, ``source_ms`` and
     ``numeric_times`` (both were sent as numbers).
+    With ``both_images`` the variants ``before`` and ``after`` are added too.
     Decoded fields are kept for every status so that later stages can explain
     themselves; :func:`decode_changes` nulls them for non-ok rows.
     """
@@ -141,6 +142,8 @@ def decode_events(messages: DataFrame, routes: dict[str, str] | None = None) ->
     status = F.when(unreadable, F.lit("error")).otherwise(status)
     df = df.withColumn("status", status).withColumn("error", error)
     df = df.withColumn("target_table", F.when(F.col("status") == "ok", route(F.col("source_table"), routes)))
+    if both_images:
+        df = df.withColumns({"before": F.col("_before"), "after": F.col("_after")})
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 

@@ -180,6 +180,43 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
         F.max("plag").cast("bigint").alias("max_partition_lag"))
 
 
+#: Offsets that one key of the join between messages and commits covers.
+OFFSET_RANGE = 4096
+
+
+def delivery_delay(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How long messages waited until each consumer group had read them, per topic and day of arrival.
+
+    A message counts as read at the group's first commit beyond its offset, also when later commits
+    fall back. Commits become ranges of newly read offsets, cut into pieces of ``OFFSET_RANGE``, so
+    messages meet only the commit that read them and a busy partition spreads over many tasks.
+    """
+    source = ["topic", "partition"]
+    earlier = Window.partitionBy("group_id", *source).orderBy("committed_at", "committed_offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    ends = messages.groupBy(*source).agg((F.max("offset") + 1).alias("end"))
+    first = commits.groupBy("group_id", *source, "committed_offset").agg(F.min("committed_at").alias("committed_at"))
+    steps = first.withColumn("begin", F.coalesce(F.max("committed_offset").over(earlier), F.lit(0))).join(ends, source).withColumn(
+        "end", F.least("committed_offset", "end")).where("begin < end")
+    pieces = steps.select("group_id", *source, "committed_at", "begin", "end", F.explode(F.sequence(
+        F.expr(f"begin div {OFFSET_RANGE}"), F.expr(f"(end - 1) div {OFFSET_RANGE}"))).alias("piece"))
+    day = F.to_date("timestamp").alias("day")
+    sent = messages.select(*source, "offset", "timestamp", day, F.expr(f"offset div {OFFSET_RANGE}").alias("piece"))
+    waited = F.greatest(F.lit(0), F.expr("(unix_micros(committed_at) - unix_micros(timestamp)) div 1000"))
+    key = ["group_id", "topic", "day"]
+    delays = sent.join(pieces, [*source, "piece"]).where("offset >= begin and offset < end").groupBy(
+        *key, waited.alias("ms")).agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*key)
+    ranked = delays.withColumn("total", F.sum("n").over(group)).withColumn("upto", F.sum("n").over(group.orderBy("ms")))
+    read = ranked.groupBy(*key).agg(
+        F.sum("n").alias("delivered"), F.min(F.when(F.col("upto") * 100 >= F.col("total") * 50, F.col("ms"))).alias("median_ms"),
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * 95, F.col("ms"))).alias("p95_ms"), F.max("ms").alias("max_ms"))
+    counts = messages.groupBy("topic", day).agg(F.count("*").alias("messages")).join(
+        commits.select("group_id", "topic").distinct(), "topic")
+    return counts.join(read, key, "left").select(
+        *key, "messages", (F.col("messages") - F.coalesce("delivered", F.lit(0))).alias("undelivered"), "median_ms", "p95_ms", "max_ms")
+
+
 # --- Alerts ---------------------------------------------------------------------------------
 
 @dataclass(frozen=True)
