@@ -19,6 +19,7 @@ from starledger import spec
 from starledger.functions import json as J
 from starledger.operators.decode import decode_events, document
 from starledger.operators.repair import current_images
+from starledger.session import work_path
 
 MAX_BROADCAST_CONTRACTS = 10_000
 NUMBER_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
@@ -334,9 +335,12 @@ def lost_change_audit(messages: DataFrame) -> DataFrame:
     def digest(image: str) -> Column:
         return F.when(~F.coalesce(F.is_variant_null(image), F.lit(True)), F.sha2(F.to_json(image), 256))
 
-    events = decode_events(messages.where("key is not null"), both_images=True).where(
-        "status = 'ok' or (status = 'skipped' and op = 'd')")
-    changes = events.select("topic", "partition", "offset", "seq", "key", "op", digest("before").alias("before"), digest("after").alias("after"))
+    # Written before it is filtered: the filter would repeat most of the decoding in one oversized expression.
+    path = work_path(messages.sparkSession, "row-states")
+    decoded = decode_events(messages.where("key is not null"), both_images=True).select(
+        "topic", "partition", "offset", "seq", "key", "op", "status", digest("before").alias("before"), digest("after").alias("after"))
+    decoded.write.parquet(path)
+    changes = messages.sparkSession.read.schema(decoded.schema).parquet(path).where("status = 'ok' or (status = 'skipped' and op = 'd')")
     previous = F.lag(F.struct("partition", "offset", F.when(F.col("op") != "d", F.col("after")).alias("state"))).over(
         Window.partitionBy("topic", "key").orderBy("seq"))
     state, op = F.col("previous.state"), F.col("op")
