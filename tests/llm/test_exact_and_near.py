@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from starledger.llm import components, exact_dedup, line_dedup, simhash_dedup, suffix_dedup
 
@@ -186,3 +187,18 @@ def test_rows_that_share_an_id_lose_only_their_own_repeats(make_docs):
     docs = make_docs([(1, "a\nb\nc"), (2, "x\na\nb"), (2, "p\nq\nr"), (None, "s\nt\nu"), (None, "b\nc")])
     got = sorted(r.text for r in line_dedup.drop_repeated_passages(docs).collect())
     assert got == ["a\nb", "b\nc", "p\nq\nr", "s\nt\nu", "x"]
+
+
+def test_lines_with_equal_hashes_never_count_as_repeats(make_docs):
+    texts = ["\n".join(words(4) for _ in range(6)) for _ in range(12)]
+    first_two = "\n".join(texts[0].split("\n")[:2])
+    docs = make_docs([*texts, first_two])
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs, line_hash=lambda line: F.lit(7).cast("long")).collect()}
+    assert got == dict(enumerate([*texts, ""]))
+
+
+def test_rolling_hash_depends_on_its_window_alone(spark):
+    frame = spark.createDataFrame([([5, -3, 8, 5, -3, 8, 9],), ([1, 5, -3, 8],)], "hashes array<long>")
+    one, two = (r[0] for r in frame.select(line_dedup.rolling_hashes(F.col("hashes"), 3)).collect())
+    assert (len(one), len(two)) == (5, 2)
+    assert one[0] == one[3] == two[1] and len({*one, *two}) == 5
