@@ -105,3 +105,14 @@ def whole_number(v: Column, type_name: str = "bigint") -> Column:
 
 def parse_json_text(s: Column) -> Column:
     return F.try_parse_json(s)
+
+
+def parse_whole(s: Column) -> Column:
+    """Parses text that is one JSON value and nothing else; NULL otherwise.
+
+    The parser stops after the first value, so the text is read as the first item of a list whose
+    last item must follow it.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), s, F.lit(', "end"]')))
+    alone = (F.try_variant_get(items, "$[1]", "string") == "end") & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))

@@ -518,6 +518,26 @@ def change_log_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return archive.contents()
 
 
+def pseudonymised_change_log(spark: SparkSession, sf_dir: str, secret_key: str) -> DataFrame:
+    """Writes a copy of the change log without recognisable customers to a new folder and returns it."""
+    from starledger.plans.publish import publish_changes
+    from starledger.sources.change_log import distinct_messages
+
+    session.prepare(spark)
+    log = read_change_log(spark, table_path(sf_dir, "change_log"), topic_prefix=spec.CDC_TOPIC_PREFIX)
+    return publish_changes(distinct_messages(log), session.work_path(spark, "published-log"), secret_key)
+
+
+def payment_order_wait(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Follows the change log as a stream and reports how long captured payments waited for their orders."""
+    from starledger.streaming import legacy as L
+    from starledger.streaming import waits as W
+
+    root = session.work_path(spark, "payment-waits")
+    L.finish(W.start_payment_waits(spark, table_path(sf_dir, "change_log"), f"{root}/tables", f"{root}/checkpoint"))
+    return W.PaymentWaits(spark, f"{root}/tables").report()
+
+
 def dead_letter_retry(spark: SparkSession, sf_dir: str, options: spec.IngestOptions | None = None) -> DataFrame:
     """Judges all dead letters again and layers the payments that now pass over the serving tables."""
     from starledger.plans.retry import retry_dead_letters

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 import pytest
@@ -29,18 +30,18 @@ def mixed(spark, tmp_path_factory):
     """One log with many independent cases; each test reads its own messages."""
     b = LogBuilder()
     c = {}
-    c["line"] = b.add("order_items", envelope("order_items", order_item("line-1", "ord-1"), lsn=42))
-    c["pay_a"] = b.add("payments", envelope("payments", payment("pay-1", "ord-x"), file="mysql-bin.000001", pos=120))
-    c["pay_b"] = b.add("payments", envelope("payments", payment("pay-1", "ord-x"), file="mysql-bin.000001", pos=120))
+    c["line"] = b.add("order_items", envelope("order_items", order_item("line-a", "basket-a", quantity=6, price=1150), lsn=7311))
+    twice = envelope("payments", payment("paid-a", "basket-z", amount=860), file="billing.000317", pos=88104)
+    c["pay_a"], c["pay_b"] = b.add("payments", twice), b.add("payments", twice)
     c["refund"] = b.add("refunds", envelope("refunds", {
-        "refund_id": "ref-1", "payment_id": "pay-1", "refund_reason": "returned_goods", "amount_cents": 2500,
-        "refunded_at": "2024-03-09T13:00:00Z"}, file="mysql-bin.000001", pos=130))
+        "refund_id": "back-a", "payment_id": "paid-a", "refund_reason": "duplicate_charge", "amount_cents": 431,
+        "refunded_at": "2024-03-17T06:20:00Z"}, file="billing.000317", pos=90555))
     c["product"] = b.add("products", envelope("products", {
-        "product_id": "prod-1", "sku": "SKU-1", "product_name": "Glove", "product_category": "gloves",
-        "supplier_id": "sup-1"}, lsn=50))
+        "product_id": "gauze-20", "sku": "GZ20", "product_name": "Gauze roll", "product_category": "dressings",
+        "supplier_id": "mill-3"}, lsn=7312))
     c["movement"] = b.add("stock_movements", envelope("stock_movements", {
-        "movement_id": "mov-1", "product_id": "prod-1", "warehouse_id": "wh-1", "movement_type": "shipment",
-        "quantity": 4, "movement_ts": "2024-03-09T09:00:00Z"}, lsn=51))
+        "movement_id": "pallet-a", "product_id": "gauze-20", "warehouse_id": "north", "movement_type": "receipt",
+        "quantity": 144, "movement_ts": "2024-03-11T05:45:00Z"}, lsn=7313))
     c["customer_delete"] = b.add("customers", envelope("customers", None, before={
         "customer_id": "cust-9", "hospital_name": "H", "segment": "s", "city": "c", "country": "XX"},
         op="d", lsn=52))
@@ -83,28 +84,32 @@ def mixed(spark, tmp_path_factory):
     return p, c, _outcomes(p)
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_order_line_gross_and_position(mixed):
     p, c, out = mixed
     assert out[c["line"]].result == "written"
-    row = p.star(spec.FACT_ORDER_LINE).filter(F.col("order_item_id") == "line-1").first()
-    assert row.gross_amount_cents == 7500
-    assert row.source_position == "lsn:42"
-    assert row.fact_id == "6fc87af1692ef6f646ad30090dc6d3682dd0d5ebbc4f4c2ef9013c4513488236"
-    assert row.order_day == dt.date(2024, 3, 9)
+    row = p.star(spec.FACT_ORDER_LINE).filter(F.col("order_item_id") == "line-a").first()
+    assert (row.gross_amount_cents, row.source_position, row.order_day) == (6900, "lsn:7311", dt.date(2024, 3, 9))
+    assert row.fact_id == _digest("order_line:line-a:lsn:7311")
 
 
 def test_redelivered_payment_keeps_one_fact(mixed):
     p, c, out = mixed
-    rows = p.star(spec.FACT_PAYMENT).filter(F.col("payment_id") == "pay-1").collect()
-    assert len(rows) == 1
-    assert rows[0].fact_id == "0a61e3477f19ac02f43e2eb711c63161f622b8f52d49d209fc49753be4b2a322"
+    rows = p.star(spec.FACT_PAYMENT).filter(F.col("payment_id") == "paid-a").collect()
+    assert [r.fact_id for r in rows] == [_digest("payment:paid-a:file:billing.000317|pos:88104")]
 
 
 def test_refund_product_movement_and_delete(mixed):
     p, c, out = mixed
-    assert p.star(spec.FACT_REFUND).count() == 1
-    assert p.star(spec.DIM_PRODUCT).filter(F.col("product_id") == "prod-1").count() == 1
-    assert p.star(spec.FACT_INVENTORY).filter(F.col("movement_id") == "mov-1").count() == 1
+    refund = p.star(spec.FACT_REFUND).collect()
+    assert [(r.refund_id, r.refund_day, r.amount_cents) for r in refund] == [("back-a", dt.date(2024, 3, 17), 431)]
+    product = p.star(spec.DIM_PRODUCT).collect()
+    assert [(r.product_id, r.sku, r.supplier_id) for r in product] == [("gauze-20", "GZ20", "mill-3")]
+    movement = p.star(spec.FACT_INVENTORY).collect()
+    assert [(r.movement_id, r.quantity, r.movement_ts) for r in movement] == [("pallet-a", 144, dt.datetime(2024, 3, 11, 5, 45))]
     deleted = p.star(spec.DIM_CUSTOMER).filter(F.col("customer_id") == "cust-9").first()
     assert deleted.deleted is True and deleted.hospital_name == "H"
 
