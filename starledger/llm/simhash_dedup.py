@@ -29,8 +29,8 @@ PARTS = ((15, 7), (15, 7), (15, 3, 1, 1))
 LARGEST_DISTANCE = 5
 #: Fingerprint pairs compared in one step.
 PAIRS_AT_ONCE = 2_000_000
-#: Shingles whose bits are counted in one step.
-SHINGLES_AT_ONCE = 1 << 16
+#: Shingles that are hashed and counted in one step.
+SHINGLES_AT_ONCE = 1 << 14
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -40,15 +40,17 @@ def fingerprint(text: bytes, shingle: int) -> int:
         return 0
     joined = b" ".join(words)
     ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    first = [0, *(ends[:-1] + 1).tolist()]
-    last = ends[min(shingle, len(words)) - 1 :].tolist()
+    last = ends[min(shingle, len(words)) - 1 :]
+    first = np.concatenate([[0], ends[:-1] + 1])[: len(last)]
+    del words
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(first, last)], np.uint64)
     ones = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), SHINGLES_AT_ONCE):
-        part = hashes[at : at + SHINGLES_AT_ONCE].astype(">u8")
-        ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
-    return int.from_bytes(np.packbits(ones * 2 > len(hashes)).tobytes(), "big")
+    # A long text's shingles are hashed in parts, as their numbers take far more memory than the text.
+    for at in range(0, len(last), SHINGLES_AT_ONCE):
+        part = slice(at, at + SHINGLES_AT_ONCE)
+        hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(first[part].tolist(), last[part].tolist())], np.uint64)
+        ones += np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
+    return int.from_bytes(np.packbits(ones * 2 > len(last)).tobytes(), "big")
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
@@ -58,7 +60,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, texts = batch.columns
-            prints = np.array([fingerprint(t or b"", shingle) for t in texts.to_pylist()], np.uint64)
+            prints = np.array([fingerprint(t.as_py() or b"", shingle) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(prints.view(np.int64))], [*names, "print"])
 
     names = others.columns
