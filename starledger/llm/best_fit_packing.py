@@ -110,14 +110,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
                 ["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
 
         for batch in batches:
-            for doc_id, text, at in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+            for row in zip(*batch.columns, strict=True):
+                doc_id, text, at = (value.as_py() for value in row)
                 if at is not None:
                     if at != expected:
                         if waiting:
                             yield placed()
                         bins = OpenSequences(size, OPEN_SEQUENCES, at << RUN_BITS)
                     expected = at + 1
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 start = 0
                 for piece, end in enumerate(range((len(ids) - 1) % size + 1, len(ids) + 1, size)):
                     waiting.append((doc_id, piece, start, ids[start:end].tobytes()))
