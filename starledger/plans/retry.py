@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starledger import session, spec
 from starledger.operators import guardrails as G
 from starledger.plans.ingest import CdcPipeline, IngestResult, write_outcomes
-from starledger.sources.change_log import COORDINATES
+from starledger.sources.change_log import COORDINATES, messages_at
 
 
 def final_state(pipeline: CdcPipeline) -> G.GuardSeed:
@@ -52,7 +52,7 @@ def retry_dead_letters(first: IngestResult, result: IngestResult, options: spec.
     """
     spark = first.spark
     before = result.outcomes().where(F.col("result") == "dead_lettered").select(*COORDINATES, F.col("stage").alias("previous_stage"))
-    messages = first.pipeline.messages.join(before, COORDINATES, "left_semi")
+    messages = messages_at(first.pipeline.messages, before)
     pipeline = RetryPipeline(None, options, work_dir=session.work_path(spark, "retry"), messages=messages, seed=final_state(first.pipeline))
     # Staged before anything is written: the verdicts depend on the outcomes that the retry replaces.
     verdicts = before.join(pipeline.outcomes.select(*COORDINATES, "result", "stage", "issue_codes"), COORDINATES)
