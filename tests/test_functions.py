@@ -74,3 +74,16 @@ def test_truthiness(spark, raw, truthy):
 def test_whole_numbers(spark, raw, value):
     df = spark.createDataFrame([(raw,)], "s string").select(F.parse_json("s").alias("v"))
     assert df.select(J.whole_number(F.col("v"), "int")).first()[0] == value
+
+
+def test_members_tell_absent_from_null(spark):
+    df = spark.sql("""SELECT parse_json(j) AS v FROM VALUES ('{"a": null, "c": 1, "d": {"e": 2}}'), ('"text"'), ('null') AS t(j)""")
+    df = df.select(J.members(F.col("v"), {"a": "variant", "b": "variant", "d": "string"}).alias("m"))
+    rows = df.select(F.is_variant_null("m.a").alias("a"), F.col("m.b").isNull().alias("b"), "m.d", F.col("m").isNull().alias("none")).collect()
+    assert [tuple(r) for r in rows] == [(True, True, '{"e":2}', False), (False, True, None, True), (False, True, None, True)]
+
+
+def test_the_type_of_a_value_is_derived_once(spark):
+    df = spark.sql("SELECT parse_json(j) AS v FROM VALUES ('1') AS t(j)").select(J.kind(F.col("v")).alias("k"))
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count("schema_of_variant") == 1
