@@ -54,6 +54,8 @@ def _after_images(events: DataFrame, ops: tuple[str, ...]) -> DataFrame:
 def audit_constraints(events: DataFrame, contracts: DataFrame) -> DataFrame:
     """Violations of each source contract's not-null, sign, maximum and enum rules."""
     images = _after_images(events, ("c", "r", "u")).select("data_collection", "image")
+    # Each image is opened once here, not once for every rule it meets in the join.
+    opened = images.select("data_collection", J.as_type(F.col("image"), "map<string,variant>").alias("members"))
     c = _contracts(contracts)
     required = c.select("data_collection", F.explode("required_fields").alias("field"),
                         F.lit("required").alias("rule"), F.lit(None).cast("string").alias("argument"))
@@ -62,8 +64,8 @@ def audit_constraints(events: DataFrame, contracts: DataFrame) -> DataFrame:
         F.col("q.argument").alias("argument"))
     rules = required.unionByName(quality)
     checked = images.groupBy("data_collection").agg(F.count(F.lit(1)).alias("checked"))
-    joined = images.join(F.broadcast(rules), "data_collection")
-    joined = joined.withColumn("_v", field_of(F.col("image"), F.col("field")))
+    joined = opened.join(F.broadcast(rules), "data_collection")
+    joined = joined.withColumn("_v", F.element_at("members", F.col("field")))
     nullish = J.is_nullish(F.col("_v"))
     num = _number(F.col("_v"))
     text = J.text(F.col("_v"))
@@ -85,11 +87,6 @@ def audit_constraints(events: DataFrame, contracts: DataFrame) -> DataFrame:
             .dropDuplicates(["data_collection", "field", "rule"]))
 
 
-def field_of(doc: Column, name: Column) -> Column:
-    """The value under a key named by a column; NULL when absent (JSON null stays a variant null)."""
-    return F.element_at(J.as_type(doc, "map<string,variant>"), name)
-
-
 def _key_value(image: Column, key_fields: Column) -> Column:
     """Key fields read by exact name from the image, as JSON texts joined with ``|``.
 
