@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 OPEN_SEQUENCES = 8192
 WINDOW_PIECES = 16384
+#: Placed pieces that leave a task in one batch.
+PIECES_AT_ONCE = 1024
 #: Sequences that one run of documents may fill, as a power of two.
 RUN_BITS = 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, ids binary, sequence_id long, offset long"
@@ -100,22 +102,26 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
         waiting: list[tuple] = []
         expected = None
 
-        def placed() -> pa.RecordBatch:
+        def placed() -> Iterator[pa.RecordBatch]:
+            """Empties the window, longest pieces first; each is let go once its batch has left."""
             waiting.sort(key=lambda p: -len(p[3]))
-            rows = [(*p, *bins.place(len(p[3]) // 4)) for p in waiting]
-            waiting.clear()
+            waiting.reverse()
             types = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)],
-                ["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
+            while waiting:
+                rows = []
+                while waiting and len(rows) < PIECES_AT_ONCE:
+                    piece = waiting.pop()
+                    rows.append((*piece, *bins.place(len(piece[3]) // 4)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)],
+                    ["doc_id", "piece", "start", "ids", "sequence_id", "offset"])
 
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
                 doc_id, text, at = (value.as_py() for value in row)
                 if at is not None:
                     if at != expected:
-                        if waiting:
-                            yield placed()
+                        yield from placed()
                         bins = OpenSequences(size, OPEN_SEQUENCES, at << RUN_BITS)
                     expected = at + 1
                 ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
@@ -124,9 +130,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
                     waiting.append((doc_id, piece, start, ids[start:end].tobytes()))
                     start = end
                 if len(waiting) >= WINDOW_PIECES:
-                    yield placed()
-        if waiting:
-            yield placed()
+                    yield from placed()
+        yield from placed()
 
     place = F.lit(None) if place is None else place
     return docs.select("doc_id", "text", place.cast("long").alias("place")).mapInArrow(pack, PIECE_SCHEMA)

@@ -28,7 +28,7 @@ PARTS = ((15, 7), (15, 7), (15, 3, 1, 1))
 #: A part may differ in one bit, so three parts find up to five.
 LARGEST_DISTANCE = 5
 #: Fingerprint pairs compared in one step.
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 1 << 18
 #: Shingles that are hashed and counted in one step.
 SHINGLES_AT_ONCE = 1 << 14
 

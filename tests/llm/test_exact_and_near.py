@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -202,3 +204,18 @@ def test_rolling_hash_depends_on_its_window_alone(spark):
     one, two = (r[0] for r in frame.select(line_dedup.rolling_hashes(F.col("hashes"), 3)).collect())
     assert (len(one), len(two)) == (5, 2)
     assert one[0] == one[3] == two[1] and len({*one, *two}) == 5
+
+
+def test_a_large_group_of_near_texts_is_compared_in_little_memory():
+    """Fingerprints of one anchor are compared a few at a time, however many there are."""
+    prints = np.arange(3000, dtype=np.int64)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(np.zeros(3000, np.int32)), pa.array(prints), pa.array(np.ones(3000, bool))], ["anchor", "print", "home"])
+    joined = set()
+    tracemalloc.start()
+    for links in simhash_dedup._compare(1)(iter([batch])):
+        joined.update(links.column(0).to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(joined) == 2999
+    assert peak < 32_000_000
