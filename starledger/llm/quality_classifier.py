@@ -8,13 +8,11 @@ compares the classes' log densities through Cholesky factors computed once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +22,7 @@ DIGITS = b"0123456789"
 PUNCTUATION = b".,;:!?'\"()-"
 SYMBOLS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and b not in PUNCTUATION)
 FEATURES = 9
+PAIRS = [(i, j) for i in range(FEATURES) for j in range(i + 1)]
 #: Share of a sphere in every covariance.
 RIDGE = 0.01
 
@@ -88,17 +87,14 @@ def features(text: str = "text") -> Column:
         F.col(text).cast("binary"))
 
 
-def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, sums and sums of products of each class in this task."""
-    total = np.zeros((2, 1 + FEATURES + FEATURES * FEATURES))
-    for batch in batches:
-        if batch.num_rows:
-            x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, FEATURES)
-            for label in (0, 1):
-                mine = x[batch.column(0).to_numpy(zero_copy_only=False) == label]
-                total[label] += np.concatenate([[len(mine)], mine.sum(0), (mine.T @ mine).ravel()])
-    row, at = np.indices(total.shape)
-    yield pa.RecordBatch.from_arrays([pa.array(a.ravel()) for a in (row, at, total)], ["label", "at", "value"])
+def _moments(known: DataFrame) -> DataFrame:
+    """Count, sums and sums of products of the ``features`` of each ``quality``, products of each pair once.
+
+    Spark adds them up itself: another Python step beside the one that makes the features would keep
+    twice as many Python workers alive in every executor.
+    """
+    x = [F.col("features")[i] for i in range(FEATURES)]
+    return known.groupBy("quality").agg(F.count("*"), *map(F.sum, x), *[F.sum(x[i] * x[j]) for i, j in PAIRS])
 
 
 def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.15) -> Discriminant:
@@ -108,11 +104,12 @@ def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.15) -> Discrimi
     """
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     known = docs.select("doc_id", features().alias("features")).join(marked, "doc_id")
-    sums = (known.select("quality", "features").mapInArrow(_moments, "label long, at long, value double")
-            .groupBy("label", "at").agg(F.sum("value").alias("value")).collect())
     moments = np.zeros((2, 1 + FEATURES + FEATURES * FEATURES))
-    for label, at, value in sums:
-        moments[label, at] = value
+    for label, *sums in _moments(known).collect():
+        products = np.zeros((FEATURES, FEATURES))
+        for (i, j), value in zip(PAIRS, sums[1 + FEATURES :], strict=True):
+            products[i, j] = products[j, i] = value
+        moments[label] = np.concatenate([sums[: 1 + FEATURES], products.ravel()])
     return Discriminant.from_moments(moments, shrinkage)
 
 

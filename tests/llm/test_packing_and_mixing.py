@@ -134,6 +134,18 @@ def test_url_rules(spark):
         assert (got[i].host, got[i].path, got[i].rule, got[i].verdict) == (host, path, rule, rules.get(rule, "allow")), url
 
 
+def test_quality_moments_need_no_second_python_step(spark):
+    texts = ["Plain words, one line.", "MORE 12 words\nand lines words words", "", "x" * 40, "a b c d e f; g!"]
+    docs = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts * 3)], "text string, quality int")
+    sums = quality_classifier._moments(docs.select("quality", quality_classifier.features().alias("features")))
+    steps = re.findall(r"ArrowEvalPython|MapIn\w+", sums._jdf.queryExecution().sparkPlan().toString())
+    assert steps == ["ArrowEvalPython"]
+    for quality, count, *rest in sums.collect():
+        x = np.array([quality_classifier.statistics(t.encode()) for i, t in enumerate(texts * 3) if i % 2 == quality])
+        assert count == len(x)
+        assert np.allclose(rest, [*x.sum(0), *[(x.T @ x)[p] for p in quality_classifier.PAIRS]])
+
+
 def test_cascade_is_exact_over_its_universe():
     keys = [f"k{i}" for i in range(5000)]
     listed = set(keys[::50])
